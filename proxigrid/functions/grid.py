@@ -12,6 +12,8 @@ No distance is computed and longitude does not wrap at +-180 degrees.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -53,9 +55,9 @@ def cover_axis(g: str | Column) -> Column:
 def _hash_term(v: Column, mult: int) -> Column:
     # (v * mult) mod 2^64, shifted right by 32 without sign.  Decimal arithmetic
     # keeps the product exact where long arithmetic would overflow.
-    prod = v.cast("decimal(20,0)") * F.lit(mult).cast("decimal(20,0)")
-    wrapped = F.pmod(prod, F.lit(_TWO_64).cast("decimal(20,0)"))
-    return F.floor(wrapped / F.lit(_TWO_32)).cast("long")
+    prod = v.cast("decimal(20,0)") * F.lit(Decimal(mult))
+    wrapped = F.pmod(prod, F.lit(Decimal(_TWO_64)))
+    return F.floor(wrapped / F.lit(Decimal(_TWO_32))).cast("long")
 
 
 def vertex_hash(vx: str | Column, vy: str | Column, cfg: ProximityConfig = DEFAULTS) -> Column:
