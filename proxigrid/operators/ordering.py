@@ -100,3 +100,40 @@ def bucketed_running_gaps(df: DataFrame, keys: list[str], bucket: str, line: str
         .withColumn(out, F.col("_start") + F.col("_run"))
         .drop("_step", "_run", "_start")
     )
+
+
+def bucketed_prior_max(df: DataFrame, keys: list[str], order: str, bucket_width: int, value: str,
+                       out: str = "front") -> DataFrame:
+    """Greatest `value` among the key's rows with a smaller `order` (null for the first row).
+
+    Buckets are ranges of `order` of the given width (for example topic
+    offsets), so a single busy key still spreads over many tasks.
+    """
+    b = df.withColumn("_b", F.col(order) - F.pmod(F.col(order), F.lit(bucket_width)))
+    w = Window.partitionBy(*keys, "_b").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = b.withColumn("_lm", F.max(value).over(w))
+    stats = local.groupBy(*keys, "_b").agg(F.max(value).alias("_bm"))
+    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    stats = stats.select(*keys, "_b", F.max("_bm").over(before).alias("_pm"))
+    return (
+        local.join(stats, [*keys, "_b"])
+        .withColumn(out, F.greatest("_pm", "_lm"))
+        .drop("_b", "_lm", "_pm")
+    )
+
+
+def dense_ids(df: DataFrame, col: str, out: str = "id", partitions: int | None = None) -> DataFrame:
+    """Number the distinct values of a column from 1 in ascending order, without gaps.
+
+    The distinct values are range-partitioned, numbered inside each range, and
+    shifted by the sizes of the ranges before it (a table of one row per
+    range).  No step sorts all values in one task.
+    """
+    distinct = df.select(col).distinct()
+    ranged = distinct.repartitionByRange(*([partitions] if partitions else []), col)
+    ranged = ranged.withColumn("_p", F.spark_partition_id())
+    local = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_p").orderBy(col)))
+    sizes = local.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_p", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    return local.join(offsets, "_p").select(col, (F.col("_off") + F.col("_rn")).cast("long").alias(out))

@@ -23,7 +23,7 @@ def slot(us: str) -> str:
 
 def ts(us: str) -> str:
     """UTC timestamp from epoch microseconds."""
-    return f"make_timestamp({us})"
+    return f"make_timestamp(CAST({us} AS BIGINT))"
 
 
 # Current fixes: the in_gps upsert view (greatest event, then altitude, latitude, longitude).
