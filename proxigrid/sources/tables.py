@@ -45,9 +45,24 @@ def read_follow_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "follow_requests")
 
 
+_GLOB_CHARS = set("*?[]{}")
+
+
+def stream_path(path: str) -> str:
+    """A path the file stream source accepts for a folder or a single file.
+
+    The source takes folders and globs, but not a bare file; bracketing the
+    last character makes a glob that matches exactly the given path.
+    """
+    path = path.rstrip("/")
+    if any(ch in _GLOB_CHARS for ch in path):
+        return path
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def stream_table(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int | None = None) -> DataFrame:
-    """A folder (or file) of Parquet as a stream of appended files."""
+    """A folder (or single file) of Parquet as a stream of appended files, with a fixed schema."""
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(stream_path(path))

@@ -12,12 +12,17 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from proxigrid.config import DEFAULTS
 from proxigrid.functions import avro
 
+# The UDFs below are closures; shipping the codec module by value lets Python
+# workers run them without the package installed on every executor.
+cloudpickle.register_pickle_by_value(avro)
+
 _INT32 = (-(2 ** 31), 2 ** 31 - 1)
 _MAX_MS = 9_000_000_000_000_000  # beyond this, ms do not fit a Spark timestamp
 
@@ -50,7 +55,7 @@ def _fix_decoder(schema_id: int):
 @lru_cache(maxsize=None)
 def _fix_encoder(schema_id: int):
     @F.arrow_udf("binary")
-    def encode(id_, ts, lat, lon, alt, ev) -> pa.Array:
+    def encode(id_: pa.Array, ts: pa.Array, lat: pa.Array, lon: pa.Array, alt: pa.Array, ev: pa.Array) -> pa.Array:
         cols = {
             "id": np.asarray(id_.to_numpy(zero_copy_only=False), np.int64),
             "timestamp": np.asarray(ts.to_numpy(zero_copy_only=False), np.int64),
@@ -67,7 +72,7 @@ def _fix_encoder(schema_id: int):
 @lru_cache(maxsize=None)
 def _contact_encoder(schema_id: int):
     @F.arrow_udf("binary")
-    def encode(id_, nearby, ts, ev) -> pa.Array:
+    def encode(id_: pa.Array, nearby: pa.Array, ts: pa.Array, ev: pa.Array) -> pa.Array:
         cols = {
             "id": np.asarray(id_.to_numpy(zero_copy_only=False), np.int64),
             "nearby": np.asarray(nearby.to_numpy(zero_copy_only=False), np.int64),
@@ -79,9 +84,13 @@ def _contact_encoder(schema_id: int):
     return encode
 
 
-@F.arrow_udf("binary")
-def _big_endian_key(ids: pa.Array) -> pa.Array:
-    return avro.int64_big_endian(np.asarray(ids.to_numpy(zero_copy_only=False), np.int64))
+@lru_cache(maxsize=None)
+def _key_encoder():
+    @F.arrow_udf("binary")
+    def encode(ids: pa.Array) -> pa.Array:
+        return avro.int64_big_endian(np.asarray(ids.to_numpy(zero_copy_only=False), np.int64))
+
+    return encode
 
 
 def decode_fix_records(records: DataFrame, schema_id: int = DEFAULTS.fix_schema_id) -> DataFrame:
@@ -147,14 +156,14 @@ def encode_fixes(fixes: DataFrame, schema_id: int = DEFAULTS.fix_schema_id) -> D
     value = _fix_encoder(schema_id)(
         F.col("id"), F.col("timestamp"), F.col("latitude"), F.col("longitude"), F.col("altitude"), F.unix_millis("event")
     )
-    return ok.select(_big_endian_key(F.col("id")).alias("key"), value.alias("value"), F.col("event").alias("timestamp"))
+    return ok.select(_key_encoder()(F.col("id")).alias("key"), value.alias("value"), F.col("event").alias("timestamp"))
 
 
 def encode_contacts(contacts: DataFrame, schema_id: int = DEFAULTS.contact_schema_id) -> DataFrame:
     """Contact-topic records (key, value) for contacts whose ids fit Avro ints."""
     ok = contacts.where(fits_int32("id") & fits_int32("nearby"))
     value = _contact_encoder(schema_id)(F.col("id"), F.col("nearby"), F.unix_millis("timestamp"), F.unix_millis("event"))
-    return ok.select(_big_endian_key(F.col("id")).alias("key"), value.alias("value"))
+    return ok.select(_key_encoder()(F.col("id")).alias("key"), value.alias("value"))
 
 
 def fix_stream_metrics(records: DataFrame, schema_id: int = DEFAULTS.fix_schema_id) -> DataFrame:
