@@ -38,18 +38,23 @@ def bucketed_row_number(df: DataFrame, keys: list[str], bucket: Column, order: l
 
 
 def gap_segments(df: DataFrame, keys: list[str], t: str, tiebreak: list[str], gap: int, bucket_width: int,
-                 out: str = "segment") -> DataFrame:
+                 out: str = "segment", exact_step: bool = False) -> DataFrame:
     """Segment number per key: the count of earlier steps whose gap in t exceeds `gap`.
 
     t is a long (for example epoch microseconds); rows are scanned in (t,
     *tiebreak) order, bucketed by floor(t / bucket_width).  The first row of a
-    key has segment 0.
+    key has segment 0.  With exact_step, a step breaks unless it equals `gap`.
     """
+
+    def breaks(cur: Column, prev: Column) -> Column:
+        step = cur - prev
+        return (step != F.lit(gap)) if exact_step else (step > F.lit(gap))
+
     tb = F.col(t) - F.pmod(F.col(t), F.lit(bucket_width))
     b = df.withColumn("_b", tb)
     w = Window.partitionBy(*keys, "_b").orderBy(F.col(t), *[F.col(c) for c in tiebreak])
     local = b.withColumn("_prev", F.lag(t).over(w))
-    local = local.withColumn("_flag", F.coalesce((F.col(t) - F.col("_prev") > F.lit(gap)).cast("long"), F.lit(0)))
+    local = local.withColumn("_flag", F.coalesce(breaks(F.col(t), F.col("_prev")).cast("long"), F.lit(0)))
     local = local.withColumn("_lc", F.sum("_flag").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     stats = local.groupBy(*keys, "_b").agg(
         F.min(t).alias("_first"), F.max(t).alias("_last"), F.sum("_flag").alias("_nf")
@@ -57,7 +62,7 @@ def gap_segments(df: DataFrame, keys: list[str], t: str, tiebreak: list[str], ga
     wb = Window.partitionBy(*keys).orderBy("_b")
     stats = stats.withColumn("_prev_last", F.lag("_last").over(wb))
     stats = stats.withColumn(
-        "_ff", F.coalesce((F.col("_first") - F.col("_prev_last") > F.lit(gap)).cast("long"), F.lit(0))
+        "_ff", F.coalesce(breaks(F.col("_first"), F.col("_prev_last")).cast("long"), F.lit(0))
     )
     stats = stats.withColumn(
         "_start",
