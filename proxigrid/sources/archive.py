@@ -13,7 +13,7 @@ def read_trajectory_files(spark: SparkSession, root: str, pattern: str = "*/Traj
     line keeps its trailing carriage return, as the line table does.  The
     empty piece after a final newline is not a line.
     """
-    raw = spark.read.option("wholetext", True).text(f"{root.rstrip('/')}/{pattern}")
+    raw = spark.read.text(f"{root.rstrip('/')}/{pattern}", wholetext=True)
     raw = raw.select(F.col("_metadata.file_path").alias("path"), F.col("value"))
     parts = F.split(F.col("value"), "\n", -1)
     trimmed = F.when(F.element_at(parts, -1) == F.lit(""), F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
