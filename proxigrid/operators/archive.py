@@ -16,16 +16,16 @@ from proxigrid.functions.timecols import from_micros, micros, US_PER_SECOND
 from proxigrid.operators.ordering import bucketed_row_number, bucketed_running_gaps, dense_ids
 
 HEADER_LINES = 6
-# White space stripped around a line and around each field: Java's \s plus
-# the byte-order mark.
-_STRIP = r"^[\s\uFEFF]+|[\s\uFEFF]+$"
+# White space stripped around a line and around each field: space, tab, LF,
+# vertical tab, form feed, CR and the byte-order mark.
+_STRIP_CHARS = " \t\n\x0b\x0c\r\ufeff"
 # A plain decimal number, optionally signed, with an optional exponent.
 _NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _TIME_PATTERN = "yyyy-MM-dd HH:mm:ss Z"
 
 
 def strip_text(c: Column) -> Column:
-    return F.regexp_replace(c, _STRIP, "")
+    return F.btrim(c, F.lit(_STRIP_CHARS))
 
 
 def parse_number(c: Column) -> Column:

@@ -44,8 +44,15 @@ def _presence(fixes: DataFrame, cfg: ProximityConfig) -> DataFrame:
 
 
 def live_pairs(fixes: DataFrame, cfg: ProximityConfig = DEFAULTS) -> DataFrame:
-    """Undirected contacts (w, u, v, e_us) of a watermarked fix stream, each (w, u, v) once."""
-    p = _presence(fixes, cfg)
+    """Undirected contacts (w, u, v, e_us) of a watermarked fix stream, each (w, u, v) once.
+
+    A device's repeated presence at a corner in a window (same cell) is
+    dropped before the join, as the batch job reduces fixes per cell: it adds
+    no contact, and the join state then grows with distinct presences rather
+    than with fixes.  dropDuplicates passes the first occurrence on at once,
+    so output is not delayed.
+    """
+    p = _presence(fixes, cfg).dropDuplicates(["w", "vx", "vy", "id", "fx", "fy"])
     a = p.select("w", "vx", "vy", F.col("id").alias("u"), F.col("fx").alias("fxa"), F.col("fy").alias("fya"),
                  F.col("event").alias("ea"))
     b = p.select(F.col("w").alias("wb"), F.col("vx").alias("vxb"), F.col("vy").alias("vyb"), F.col("id").alias("v"),
