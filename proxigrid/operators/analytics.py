@@ -83,11 +83,11 @@ def contact_emission_lag_quantiles(contact_log: DataFrame, accuracy: int = 10000
 def fix_log_quality_report(fix_log: DataFrame, as_of: Column) -> DataFrame:
     """Per device: rows, distinct rows, keys, corrected keys, invalid and future rows.
 
-    The log is hash-partitioned once on (id, timestamp); the per-row and
-    per-key aggregates reuse that partitioning, and only the small per-key
-    summary is shuffled again by device.
+    Three aggregates (per distinct row, per key, per device), each combined
+    map-side before its shuffle, so exact repeats and a heavily retried key
+    collapse early instead of gathering in one task.
     """
-    f = fix_log.repartition("id", "timestamp")
+    f = fix_log
     invalid = F.coalesce(~valid_position(), F.lit(True))
     rows = f.groupBy("id", "timestamp", "latitude", "longitude", "altitude", "event").agg(
         F.count(F.lit(1)).alias("n"),

@@ -9,13 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from proxigrid.config import DEFAULTS, ProximityConfig
 from proxigrid.functions.timecols import from_micros, micros, US_PER_SECOND
-from proxigrid.operators.ordering import bucketed_row_number, bucketed_running_gaps, dense_ids
+from proxigrid.operators.ordering import bucketed_lag, bucketed_row_number, bucketed_running_gaps, dense_ids
 
 HEADER_LINES = 6
+# Ordered scans over a device's lines run per (file, block of line numbers),
+# so a single very long file is still spread over several tasks.
+LINES_PER_BLOCK = 100_000
 # White space stripped around a line and around each field: space, tab, LF,
 # vertical tab, form feed, CR and the byte-order mark.
 _STRIP_CHARS = " \t\n\x0b\x0c\r\ufeff"
@@ -91,10 +93,15 @@ def device_id_from_path(lines: DataFrame) -> DataFrame:
     return d.select("device_dir", F.when(F.col("device_dir").rlike("^[0-9]+$"), F.col("device_dir").try_cast("long")).alias("id"))
 
 
+def line_block(file_name: str = "file_name", line_no: str = "line_no") -> Column:
+    """Scan bucket that follows (file_name, line_no) order: the file and a block of its lines."""
+    return F.struct(F.col(file_name).alias("f"), F.floor(F.col(line_no) / F.lit(LINES_PER_BLOCK)).alias("b"))
+
+
 def recording_order(lines: DataFrame) -> DataFrame:
     """Data lines of each device numbered from 1 by (file_name, line_no)."""
     d = data_lines(lines).select("device_dir", "file_name", "line_no")
-    return bucketed_row_number(d, ["device_dir"], F.col("file_name"), [F.col("line_no")], "seq")
+    return bucketed_row_number(d, ["device_dir"], line_block(), [F.col("line_no")], "seq")
 
 
 def rebase_timeline(good: DataFrame, start: Column, cap_seconds: int = DEFAULTS.replay_gap_cap_seconds,
@@ -104,18 +111,20 @@ def rebase_timeline(good: DataFrame, start: Column, cap_seconds: int = DEFAULTS.
     good: parsed good lines with file_name, line_no and timestamp (epoch seconds).
     Adds column event.
     """
-    off = bucketed_running_gaps(good, [key], "file_name", "line_no", "timestamp", cap_seconds, "_off")
-    return off.withColumn("event", from_micros(micros(start) + F.col("_off") * F.lit(US_PER_SECOND))).drop("_off")
+    blocked = good.withColumn("_blk", line_block())
+    off = bucketed_running_gaps(blocked, [key], "_blk", "line_no", "timestamp", cap_seconds, "_off")
+    return off.withColumn("event", from_micros(micros(start) + F.col("_off") * F.lit(US_PER_SECOND))).drop("_off", "_blk")
 
 
-def archive_fixes(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def archive_fixes(lines: DataFrame, parsed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(fixes, rejects) of the archive.
 
     fixes: id, file_name, line_no, timestamp, latitude, longitude, altitude,
     with ids numbered over all directories.  rejects: device_dir, file_name,
-    line_no, text of every data line that is not a fix.
+    line_no, text of every data line that is not a fix.  `parsed` may pass in
+    parse_fix_lines(lines) already computed (for example written once).
     """
-    parsed = parse_fix_lines(lines)
+    parsed = parsed if parsed is not None else parse_fix_lines(lines)
     ids = assign_device_ids(lines)
     fixes = parsed.where("ok").join(ids, "device_dir").select(
         "id", "device_dir", "file_name", "line_no", "timestamp", "latitude", "longitude", "altitude"
@@ -126,9 +135,9 @@ def archive_fixes(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def archive_quality_report(lines: DataFrame) -> DataFrame:
     """Per device directory: files, data lines, good and bad lines, sentinel altitudes, repeated lines."""
-    parsed = parse_fix_lines(lines).withColumn("_s", strip_text(F.col("line")))
-    w = Window.partitionBy("device_dir", "file_name").orderBy("line_no")
-    parsed = parsed.withColumn("_rep", F.coalesce(F.col("_s") == F.lag("_s").over(w), F.lit(False)))
+    parsed = parse_fix_lines(lines).withColumn("_s", strip_text(F.col("line"))).withColumn("_blk", line_block())
+    parsed = bucketed_lag(parsed, ["device_dir", "file_name"], "_blk", "line_no", "_s", "_prev")
+    parsed = parsed.withColumn("_rep", F.coalesce(F.col("_s") == F.col("_prev"), F.lit(False)))
     per = parsed.groupBy("device_dir").agg(
         F.count(F.lit(1)).alias("data_lines"),
         F.count(F.when(F.col("ok"), 1)).alias("good_lines"),

@@ -142,3 +142,21 @@ def dense_ids(df: DataFrame, col: str, out: str = "id", partitions: int | None =
     before = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_p", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     return local.join(offsets, "_p").select(col, (F.col("_off") + F.col("_rn")).cast("long").alias(out))
+
+
+def bucketed_lag(df: DataFrame, keys: list[str], bucket: str, order: str, value: str, out: str = "prev") -> DataFrame:
+    """The previous row's `value` within each key in `order` (null for the first row).
+
+    Rows are scanned per (key, bucket); the first row of a bucket takes the
+    last value of the nearest earlier bucket from a per-bucket summary.
+    """
+    w = Window.partitionBy(*keys, bucket).orderBy(order)
+    local = df.withColumn("_lp", F.lag(value).over(w)).withColumn("_first", F.row_number().over(w) == 1)
+    stats = local.groupBy(*keys, bucket).agg(F.max_by(value, order).alias("_last"))
+    before = Window.partitionBy(*keys).orderBy(bucket)
+    stats = stats.select(*keys, bucket, F.lag("_last").over(before).alias("_pb"))
+    return (
+        local.join(stats, [*keys, bucket])
+        .withColumn(out, F.when(F.col("_first"), F.col("_pb")).otherwise(F.col("_lp")))
+        .drop("_lp", "_first", "_pb")
+    )

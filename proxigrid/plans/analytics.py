@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,8 +59,8 @@ def contact_components_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exposure_chains(contact_log: DataFrame, source: int = 42, start: str = "2024-03-01 00:00:00") -> DataFrame:
     """Devices reachable from `source` through time-respecting contact chains starting at `start`."""
-    spark = contact_log.sparkSession
-    start_us = spark.range(1).select(micros(utc_literal(start))).first()[0]
+    begin = datetime.strptime(start, "%Y-%m-%d %H:%M:%S").replace(tzinfo=timezone.utc)
+    start_us = int(begin.timestamp()) * 1_000_000
     c = AN.distinct_contacts(contact_log)
     usable = c.select(F.col("id").alias("a"), F.col("nearby").alias("b"), micros("timestamp").alias("t_us")).unionByName(
         c.select(F.col("nearby").alias("a"), F.col("id").alias("b"), micros("timestamp").alias("t_us"))

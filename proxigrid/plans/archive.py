@@ -9,7 +9,7 @@ from proxigrid.config import DEFAULTS
 from proxigrid.functions.timecols import utc_literal
 from proxigrid.operators import archive as AR
 from proxigrid.plans.sql_fragments import ts
-from proxigrid.plans.storage import new_work_dir, write_table
+from proxigrid.plans.storage import materialize, new_work_dir, write_table
 from proxigrid.sources import wire
 from proxigrid.sources.tables import read_track_lines
 
@@ -36,9 +36,19 @@ def recording_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return AR.recording_order(read_track_lines(spark, data_dir))
 
 
+def parsed_lines(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    """Parse the archive once into a typed table under the shared folder.
+
+    The ordered scans that follow read their input in two branches (rows and
+    per-file summaries); reading a written table makes that a cheap columnar
+    re-read instead of a second pass of text parsing, and cuts the lineage.
+    """
+    return materialize(spark, AR.parse_fix_lines(lines).drop("line"), "parsed_lines")
+
+
 def rebase_timeline_job(spark: SparkSession, data_dir: str, start: str = "2024-03-01 00:00:00",
                         cap_seconds: int = DEFAULTS.replay_gap_cap_seconds) -> DataFrame:
-    good = AR.parse_fix_lines(read_track_lines(spark, data_dir)).where("ok")
+    good = parsed_lines(spark, read_track_lines(spark, data_dir)).where("ok")
     return AR.rebase_timeline(good, utc_literal(start), cap_seconds).select(
         "device_dir", "file_name", "line_no", "timestamp", "event"
     )
@@ -54,7 +64,7 @@ def load_track_archive(spark: SparkSession, lines: DataFrame, out_dir: str) -> D
     Tables: fixes/ (partitioned by nothing, sorted by id and time), rejects/
     and reject_counts/.  Returns the fixes as read back.
     """
-    fixes, rejects = AR.archive_fixes(lines)
+    fixes, rejects = AR.archive_fixes(lines, materialize(spark, AR.parse_fix_lines(lines), "parsed_lines"))
     write_table(fixes.select(*FIX_ARCHIVE_COLUMNS), f"{out_dir}/fixes", sort_by=["id", "file_name", "line_no"])
     write_table(rejects, f"{out_dir}/rejects")
     counts = spark.read.parquet(f"{out_dir}/rejects").groupBy("device_dir").agg(F.count(F.lit(1)).alias("rejects"))
@@ -67,9 +77,10 @@ def load_track_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_track_archive(spark, read_track_lines(spark, data_dir), new_work_dir(spark, "archive"))
 
 
-def replay_records(lines: DataFrame, start, schema_id: int = 1, cap_seconds: int = DEFAULTS.replay_gap_cap_seconds) -> DataFrame:
+def replay_records(lines: DataFrame, start, schema_id: int = 1, cap_seconds: int = DEFAULTS.replay_gap_cap_seconds,
+                   parsed: DataFrame | None = None) -> DataFrame:
     """Fix-topic records of the archive replayed on one timeline that starts together for all devices."""
-    fixes, _ = AR.archive_fixes(lines)
+    fixes, _ = AR.archive_fixes(lines, parsed)
     timed = AR.rebase_timeline(fixes, start, cap_seconds, key="id")
     return wire.encode_fixes(timed, schema_id)
 
@@ -78,7 +89,9 @@ def replay_archive_to_topic_job(spark: SparkSession, data_dir: str, start: str =
                                 schema_id: int = 1) -> DataFrame:
     """Replay the archive into a folder of (key, value, timestamp) fix-topic records."""
     path = new_work_dir(spark, "fix_topic_replay")
-    write_table(replay_records(read_track_lines(spark, data_dir), utc_literal(start), schema_id), path)
+    lines = read_track_lines(spark, data_dir)
+    parsed = materialize(spark, AR.parse_fix_lines(lines), "parsed_lines")
+    write_table(replay_records(lines, utc_literal(start), schema_id, parsed=parsed), path)
     return spark.read.parquet(path)
 
 

@@ -90,3 +90,15 @@ def test_replay_records_decode_back(spark, scratch):
     dec = decode_fix_records(recs, schema_id=1).collect()
     assert all(r["ok"] for r in dec) and len(dec) == 4
     assert sorted(ms_of(r["event"]) - 1709251200000 for r in dec) == [0, 0, 5000, 905000]
+
+
+def test_long_files_split_into_blocks(spark, small_dir, monkeypatch):
+    """With blocks of a few lines, every file spans many scan buckets; results must not change."""
+    from proxigrid.plans import archive as jobs
+    from support import assert_same, duck
+
+    monkeypatch.setattr(AR, "LINES_PER_BLOCK", 7)
+    con = duck(small_dir)
+    assert_same(jobs.recording_order_job(spark, small_dir), con, jobs.RECORDING_ORDER_SQL)
+    assert_same(jobs.rebase_timeline_job(spark, small_dir), con, jobs.REBASE_TIMELINE_SQL)
+    assert_same(jobs.archive_quality_report_job(spark, small_dir), con, jobs.ARCHIVE_QUALITY_REPORT_SQL)

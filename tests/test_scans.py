@@ -51,3 +51,15 @@ def test_dense_ids(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "d string").repartition(3)
     got = {r["d"]: r["id"] for r in dense_ids(df, "d", partitions=3).collect()}
     assert got == {v: i + 1 for i, v in enumerate(sorted(set(values)))}
+
+
+@SETTINGS
+@given(rows=ROWS, width=st.sampled_from([3, 50, 10_000]))
+def test_lag(spark, rows, width):
+    from proxigrid.operators.ordering import bucketed_lag
+
+    df = spark.createDataFrame([(k, i, t) for i, (k, t) in enumerate(rows)], "k long, o long, v long")
+    df = df.withColumn("b", F.col("o") - F.pmod("o", F.lit(width)))
+    got = bucketed_lag(df, ["k"], "b", "o", "v", "prev")
+    plain = df.withColumn("prev", F.lag("v").over(Window.partitionBy("k").orderBy("o")))
+    assert sorted(map(tuple, got.select("o", "prev").collect())) == sorted(map(tuple, plain.select("o", "prev").collect()))
