@@ -52,6 +52,27 @@ def _fix_decoder(schema_id: int):
     return decode
 
 
+DECODED_CONTACT_TYPE = "struct<ok:boolean,id:bigint,nearby:bigint,timestamp_ms:bigint,event_ms:bigint>"
+
+
+@lru_cache(maxsize=None)
+def _contact_decoder(schema_id: int):
+    @F.arrow_udf(DECODED_CONTACT_TYPE)
+    def decode(values: pa.Array) -> pa.Array:
+        ok, out = avro.decode_framed(values, avro.CONTACT_FIELDS, schema_id)
+        bad = ~ok
+        arrays = [
+            pa.array(ok, pa.bool_()),
+            pa.array(out["id"], pa.int64(), mask=bad),
+            pa.array(out["nearby"], pa.int64(), mask=bad),
+            pa.array(out["timestamp"], pa.int64(), mask=bad),
+            pa.array(out["event"], pa.int64(), mask=bad),
+        ]
+        return pa.StructArray.from_arrays(arrays, names=["ok", "id", "nearby", "timestamp_ms", "event_ms"])
+
+    return decode
+
+
 @lru_cache(maxsize=None)
 def _fix_encoder(schema_id: int):
     @F.arrow_udf("binary")
@@ -137,6 +158,21 @@ def split_records(records: DataFrame, schema_id: int = DEFAULTS.fix_schema_id) -
     return good, bad
 
 
+def decode_contact_records(records: DataFrame, schema_id: int = DEFAULTS.contact_schema_id) -> DataFrame:
+    """Contact-topic records decoded to (ok, id, nearby, timestamp, event); fields null unless ok."""
+    d = records.select("*", _contact_decoder(schema_id)(F.col("value")).alias("d"))
+
+    def ts(c: str) -> F.Column:
+        ms = F.col(f"d.{c}")
+        return F.when(F.abs(ms) < F.lit(_MAX_MS), F.timestamp_millis(ms))
+
+    return d.select(
+        *[c for c in records.columns if c not in ("key", "value", "timestamp")],
+        F.col("d.ok").alias("ok"), F.col("d.id").alias("id"), F.col("d.nearby").alias("nearby"),
+        ts("timestamp_ms").alias("timestamp"), ts("event_ms").alias("event"),
+    )
+
+
 def quarantined_records(records: DataFrame, schema_id: int = DEFAULTS.fix_schema_id) -> DataFrame:
     """Records that do not decode, all five columns unchanged (value may be null)."""
     return split_records(records, schema_id)[1]

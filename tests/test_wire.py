@@ -102,3 +102,20 @@ def test_metrics_total_the_topic(spark, small_dir):
 def test_contact_log_encodes_every_row(spark, small_dir):
     c = read_contact_log(spark, small_dir)
     assert wire.encode_contacts(c).count() == c.count()
+
+
+def test_contact_records_round_trip(spark, small_dir):
+    c = read_contact_log(spark, small_dir)
+    recs = wire.encode_contacts(c).select("key", "value", F.lit(0).alias("partition"))
+    back = wire.decode_contact_records(recs)
+    assert back.where("NOT ok").count() == 0
+    assert rows_of(back.select("id", "nearby", "timestamp", "event")) == rows_of(c)
+
+
+def test_tap_counts_rows(spark, small_dir):
+    from proxigrid.streaming.tap import tap_batch
+
+    log = read_fix_log(spark, small_dir)
+    tapped, obs = tap_batch(log)
+    tapped.write.format("noop").mode("overwrite").save()
+    assert obs.get["rows"] == log.count()
