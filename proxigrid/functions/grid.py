@@ -53,11 +53,18 @@ def cover_axis(g: str | Column) -> Column:
 
 
 def _hash_term(v: Column, mult: int) -> Column:
-    # (v * mult) mod 2^64, shifted right by 32 without sign.  Decimal arithmetic
-    # keeps the product exact where long arithmetic would overflow.
+    """((v * mult) mod 2^64) >>> 32, exact.
+
+    With mult = m1 * 2^32 + m0, the bits 32..63 of the wrapped product are
+    pmod(floor(v * m0 / 2^32) + v * m1, 2^32).  For |v| < 2^31 (every grid
+    index of a valid position) all of it fits in longs; larger values take
+    exact decimal arithmetic.
+    """
+    m0, m1 = mult & 0xFFFFFFFF, mult >> 32
+    fast = F.pmod(F.shiftright(v * F.lit(m0), 32) + v * F.lit(m1), F.lit(_TWO_32))
     prod = v.cast("decimal(20,0)") * F.lit(Decimal(mult))
-    wrapped = F.pmod(prod, F.lit(Decimal(_TWO_64)))
-    return F.floor(wrapped / F.lit(Decimal(_TWO_32))).cast("long")
+    slow = F.floor(F.pmod(prod, F.lit(Decimal(_TWO_64))) / F.lit(Decimal(_TWO_32))).cast("long")
+    return F.when((v > F.lit(-(2 ** 31))) & (v < F.lit(2 ** 31)), fast).otherwise(slow)
 
 
 def vertex_hash(vx: str | Column, vy: str | Column, cfg: ProximityConfig = DEFAULTS) -> Column:

@@ -76,3 +76,23 @@ def test_contact_event_is_earliest_later_fix(spark):
 def test_invalid_positions_ignored(spark):
     rows = [(1, float("nan"), 116.3, 10), (2, float("nan"), 116.3, 20), (3, 95.0, 116.3, 10), (4, 95.0, 116.3, 12)]
     assert C.detect_contacts(fixes(spark, rows)).count() == 0
+
+
+def test_vertex_hash_matches_big_integers(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from proxigrid.functions.grid import vertex_hash
+
+    def ref(x, y):
+        a, b, c = DEFAULTS.hash_a, DEFAULTS.hash_b, DEFAULTS.hash_c
+        t = ((x * a) % 2 ** 64 >> 32) + ((y * b) % 2 ** 64 >> 32) + c
+        return t - 2 ** 64 if t >= 2 ** 63 else t
+
+    rnd = random.Random(5)
+    pts = [(rnd.randint(-500_000, 500_000), rnd.randint(-1_000_000, 1_000_000)) for _ in range(300)]
+    pts += [(0, 0), (-1, -1), (2 ** 31 - 1, -(2 ** 31)), (2 ** 40, -(2 ** 45)), (2 ** 62, -(2 ** 63))]
+    df = spark.createDataFrame(pts, "x long, y long")
+    got = [r[0] for r in df.select(vertex_hash(F.col("x"), F.col("y"))).collect()]
+    assert got == [ref(x, y) for x, y in pts]
