@@ -72,7 +72,9 @@ def earliest_arrival(contacts: DataFrame, source: int, start_us: int, max_rounds
     earliest arrival.  Output: id, t_us, hops.
     """
     spark = contacts.sparkSession
-    usable = contacts.where(F.col("t_us") >= F.lit(start_us)).select("a", "b", "t_us")
+    # Written once to the checkpoint folder: every round scans it instead of
+    # re-deriving it from the contact log.
+    usable = contacts.where(F.col("t_us") >= F.lit(start_us)).select("a", "b", "t_us").checkpoint()
     best = spark.createDataFrame([(int(source), int(start_us), 0)], "id long, t_us long, hops int").checkpoint()
     frontier = best
     for h in range(1, max_rounds + 1):

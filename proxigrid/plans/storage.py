@@ -34,11 +34,18 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, sort_by: list[str] | None = None) -> None:
     """Write a Parquet table.
 
-    Rows are sorted within each output file by the given columns so Parquet
-    min/max statistics prune row groups for key and time filters.
+    With partition columns, rows are first range-partitioned on (partition
+    columns, sort columns): each task then holds a contiguous slice of hours
+    and keys and writes a few large files, instead of every task writing a
+    small file for every hour, and a busy hour is split over tasks by key.
+    Rows are sorted within each file so Parquet min/max statistics prune row
+    groups for key and time filters.
     """
-    if sort_by:
-        df = df.sortWithinPartitions(*sort_by)
+    order = [*(partition_by or []), *(sort_by or [])]
+    if partition_by:
+        df = df.repartitionByRange(*order)
+    if order:
+        df = df.sortWithinPartitions(*order)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
