@@ -33,3 +33,49 @@ def track_sessions(fix_stream: DataFrame, cfg: ProximityConfig = DEFAULTS) -> Da
         "id", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
         "first_event", "last_event", "fixes", "min_latitude", "max_latitude", "min_longitude", "max_longitude",
     )
+
+
+LIVE_SEGMENT_SCHEMA = "id long, timestamp long, event timestamp, segment int"
+_LIVE_STATE_SCHEMA = "last_us long, segment int"
+
+
+def live_segments(fix_stream: DataFrame, cfg: ProximityConfig = DEFAULTS) -> DataFrame:
+    """Label every live fix with its device's segment number as soon as it arrives.
+
+    Per device the state is the greatest event seen and the current segment.
+    A micro-batch's new fixes are ordered by (event, timestamp) and a new
+    segment starts after a gap over 301 s, continuing from the state, so an
+    in-order stream gets the same numbers as the batch split.  A fix older
+    than the device's greatest event is labelled with the current segment.
+    The state is two numbers per device and never expires, so numbering
+    continues across idle periods.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    gap_us = cfg.track_gap_us
+
+    def label(key, frames, state):
+        import numpy as np
+        import pandas as pd
+
+        pdf = pd.concat(list(frames), ignore_index=True)
+        if pdf.empty:
+            return
+        ev = pd.to_datetime(pdf["event"], utc=True)
+        pdf["_us"] = (ev - pd.Timestamp(0, tz="UTC")) // pd.Timedelta(microseconds=1)
+        pdf = pdf.sort_values(["_us", "timestamp"], kind="stable")
+        last, seg = state.get if state.exists else (None, 0)
+        us = pdf["_us"].to_numpy(np.int64)
+        # Greatest event before each fix (the state's for the first one); a
+        # fix more than the gap past it starts a new segment.
+        start = us[0] if last is None else last
+        prev = np.maximum.accumulate(np.concatenate([[start], us]))[:-1]
+        out = seg + np.cumsum(us - prev > gap_us)
+        state.update((int(max(prev[-1], us[-1])), int(out[-1])))
+        yield pd.DataFrame({"id": pdf["id"].to_numpy(np.int64), "timestamp": pdf["timestamp"].to_numpy(np.int64),
+                            "event": pdf["event"].to_numpy(), "segment": out.astype(np.int32)})
+
+    f = fix_stream.where(valid_position()).select("id", "timestamp", "event")
+    return f.groupBy("id").applyInPandasWithState(
+        label, LIVE_SEGMENT_SCHEMA, _LIVE_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
