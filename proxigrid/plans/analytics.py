@@ -16,30 +16,37 @@ from proxigrid.sources.tables import read_contact_log, read_fix_log
 
 
 def contact_episodes_job(spark: SparkSession, data_dir: str, cfg: ProximityConfig = DEFAULTS) -> DataFrame:
+    """Each directed pair's contacts in consecutive windows merged into encounter episodes."""
     return AN.contact_episodes(read_contact_log(spark, data_dir), cfg)
 
 
 def co_travel_pairs_job(spark: SparkSession, data_dir: str, min_windows: int = 12, cfg: ProximityConfig = DEFAULTS) -> DataFrame:
+    """Device pairs that stayed together for at least half an hour of consecutive windows."""
     return AN.co_travel_pairs(read_contact_log(spark, data_dir), min_windows, cfg)
 
 
 def contact_summary_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device and day: distinct neighbours and contact windows, first and last contact."""
     return AN.contact_summary_daily(read_contact_log(spark, data_dir))
 
 
 def approx_distinct_neighbours_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct neighbours per device (HyperLogLog)."""
     return AN.approx_distinct_neighbours(read_contact_log(spark, data_dir))
 
 
 def approx_hourly_devices_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct active devices per hour (HyperLogLog)."""
     return AN.approx_hourly_devices(read_fix_log(spark, data_dir))
 
 
 def contact_emission_lag_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, approximate quantiles of how long after a window closes its contacts are emitted."""
     return AN.contact_emission_lag_quantiles(read_contact_log(spark, data_dir))
 
 
 def fix_log_quality_report_job(spark: SparkSession, data_dir: str, as_of: str = "2024-03-10 00:00:00") -> DataFrame:
+    """Per device: how dirty its ingested fix history is."""
     return AN.fix_log_quality_report(read_fix_log(spark, data_dir), utc_literal(as_of))
 
 
@@ -54,6 +61,7 @@ def contact_components(contact_log: DataFrame) -> DataFrame:
 
 
 def contact_components_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, groups of devices linked by contacts (connected components)."""
     return contact_components(read_contact_log(spark, data_dir))
 
 
@@ -70,6 +78,7 @@ def exposure_chains(contact_log: DataFrame, source: int = 42, start: str = "2024
 
 
 def exposure_chains_job(spark: SparkSession, data_dir: str, source: int = 42, start: str = "2024-03-01 00:00:00") -> DataFrame:
+    """Devices reachable from a source through time-respecting contact chains, and when first."""
     return exposure_chains(read_contact_log(spark, data_dir), source, start)
 
 

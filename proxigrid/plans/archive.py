@@ -17,22 +17,27 @@ FIX_ARCHIVE_COLUMNS = ["id", "file_name", "line_no", "timestamp", "latitude", "l
 
 
 def read_trajectory_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every data line of every trip file, header lines skipped."""
     return AR.data_lines(read_track_lines(spark, data_dir))
 
 
 def parse_fix_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive data lines parsed into typed fields, with a flag for lines that do not parse."""
     return AR.parse_fix_lines(read_track_lines(spark, data_dir)).drop("line")
 
 
 def assign_device_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive device directories numbered from 1 in text order."""
     return AR.assign_device_ids(read_track_lines(spark, data_dir))
 
 
 def device_id_from_path_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stable device id from each directory name."""
     return AR.device_id_from_path(read_track_lines(spark, data_dir))
 
 
 def recording_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device's archive data lines numbered in recording order."""
     return AR.recording_order(read_track_lines(spark, data_dir))
 
 
@@ -48,6 +53,7 @@ def parsed_lines(spark: SparkSession, lines: DataFrame) -> DataFrame:
 
 def rebase_timeline_job(spark: SparkSession, data_dir: str, start: str = "2024-03-01 00:00:00",
                         cap_seconds: int = DEFAULTS.replay_gap_cap_seconds) -> DataFrame:
+    """Archived good lines on one replay timeline from a start time, idle gaps capped at 15 minutes."""
     good = parsed_lines(spark, read_track_lines(spark, data_dir)).where("ok")
     return AR.rebase_timeline(good, utc_literal(start), cap_seconds).select(
         "device_dir", "file_name", "line_no", "timestamp", "event"
@@ -55,6 +61,7 @@ def rebase_timeline_job(spark: SparkSession, data_dir: str, start: str = "2024-0
 
 
 def archive_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per archive device: files, data lines, good and bad lines, sentinel altitudes, repeats."""
     return AR.archive_quality_report(read_track_lines(spark, data_dir))
 
 

@@ -18,10 +18,12 @@ OFFSET_BUCKET = 100_000
 
 
 def decode_fix_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fix-topic records decoded into typed columns, with a flag for records that do not decode."""
     return wire.decode_fix_records(read_fix_topic(spark, data_dir))
 
 
 def quarantined_topic_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fix-topic records that do not decode, unchanged."""
     return wire.quarantined_records(read_fix_topic(spark, data_dir))
 
 
@@ -40,6 +42,7 @@ def publish_contacts_job(spark: SparkSession, data_dir: str, schema_id: int = DE
 
 
 def fix_stream_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition: records, decodable records, greatest record time and offset."""
     return wire.fix_stream_metrics(read_fix_topic(spark, data_dir))
 
 
@@ -52,10 +55,12 @@ def late_records(records: DataFrame, late_after_ms: int = LATE_AFTER_MS, offset_
 
 
 def late_fix_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic records too far behind their partition's event-time front to be joined live."""
     return late_records(read_fix_topic(spark, data_dir))
 
 
 def pair_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device pair packed into one 64-bit key and unpacked again."""
     pairs = read_contact_log(spark, data_dir).select("id", "nearby").distinct()
     k = pairs.withColumn("pair_key", pair_key("id", "nearby"))
     return k.select("id", "nearby", "pair_key", pair_high("pair_key").alias("u"), pair_low("pair_key").alias("v"))

@@ -30,3 +30,14 @@ def test_neighbour_tracks_plan(spark, small_dir):
 def test_retain_recent_pushes_filter(spark, small_dir):
     plan = _plan(retain_recent(read_fix_log(spark, small_dir), utc_literal("2024-03-02 00:00:00")))
     assert "PushedFilters: [IsNotNull(event), GreaterThanOrEqual(event" in plan
+
+
+def test_command_line_lists_and_runs_jobs(spark, small_dir, scratch, capsys):
+    from proxigrid.__main__ import jobs, main
+
+    assert main(["--list"]) == 0
+    listed = [line.split(":")[0] for line in capsys.readouterr().out.splitlines()]
+    assert listed == list(jobs()) and "detect_contacts" in listed
+    assert all(fn.__doc__ for fn in jobs().values())
+    assert main(["distinct_pairs", small_dir, f"{scratch}/out"]) == 0
+    assert spark.read.parquet(f"{scratch}/out").count() > 0
