@@ -119,3 +119,28 @@ def test_tap_counts_rows(spark, small_dir):
     tapped, obs = tap_batch(log)
     tapped.write.format("noop").mode("overwrite").save()
     assert obs.get["rows"] == log.count()
+
+
+def test_codec_round_trip_random_values():
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    ints = st.integers(-(2 ** 31), 2 ** 31 - 1)
+    longs = st.integers(-(2 ** 63), 2 ** 63 - 1)
+    doubles = st.floats(allow_nan=True, allow_infinity=True, width=64)
+    row = st.tuples(ints, longs, doubles, doubles, ints, longs)
+
+    @settings(max_examples=200, deadline=None)
+    @given(rows=st.lists(row, min_size=1, max_size=30))
+    def check(rows):
+        cols = {name: np.array([r[i] for r in rows], dtype=np.float64 if kind == "double" else np.int64)
+                for i, (name, kind) in enumerate(avro.FIX_FIELDS)}
+        ok, out = avro.decode_framed(avro.encode_framed(cols, avro.FIX_FIELDS, 7), avro.FIX_FIELDS, 7)
+        assert ok.all()
+        for name, kind in avro.FIX_FIELDS:
+            if kind == "double":
+                assert (out[name].view(np.uint64) == cols[name].view(np.uint64)).all()
+            else:
+                assert (out[name] == cols[name]).all()
+
+    check()
