@@ -63,3 +63,17 @@ def test_lag(spark, rows, width):
     got = bucketed_lag(df, ["k"], "b", "o", "v", "prev")
     plain = df.withColumn("prev", F.lag("v").over(Window.partitionBy("k").orderBy("o")))
     assert sorted(map(tuple, got.select("o", "prev").collect())) == sorted(map(tuple, plain.select("o", "prev").collect()))
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.integers(0, 2), st.integers(0, 3), st.integers(0, 5000)), min_size=1, max_size=40),
+       cap=st.sampled_from([0, 10, 900]))
+def test_running_gaps(spark, rows, cap):
+    from proxigrid.operators.ordering import bucketed_running_gaps
+
+    df = spark.createDataFrame([(k, f, i, v) for i, (k, f, v) in enumerate(rows)], "k long, f long, line long, v long")
+    got = bucketed_running_gaps(df, ["k"], "f", "line", "v", cap, "off")
+    w = Window.partitionBy("k").orderBy("f", "line")
+    step = F.coalesce(F.least(F.lit(cap), F.greatest(F.lit(0), F.col("v") - F.lag("v").over(w))), F.lit(0))
+    plain = df.withColumn("s", step).withColumn("off", F.sum("s").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    assert sorted(map(tuple, got.select("line", "off").collect())) == sorted(map(tuple, plain.select("line", "off").collect()))
