@@ -129,7 +129,7 @@ def words_of(texts: Texts, breaks: np.ndarray = SPACES, fold: np.ndarray | None
     return Words(starts, ends, np.searchsorted(starts, texts.offsets), Rolling(data).slices(starts, ends))
 
 
-def covered(starts: np.ndarray, width: int, n: int) -> np.ndarray:
+def covered(starts: np.ndarray, width: np.ndarray | int, n: int) -> np.ndarray:
     """Which of n places lie in [s, s + width) for any of the starts."""
     change = np.zeros(n + 1, np.int32)
     np.add.at(change, starts, 1)
