@@ -31,23 +31,32 @@ SLOT = "length int, first_rank long, last_rank long, first_sequence long, offset
 class WordIds(dict):
     """Token ids of words, as little-endian 32-bit bytes; each distinct word is encoded once in a task.
 
-    The tokenizer must drop white space and split there, so that a text's ids are those of its words.
+    The tokenizer must ignore case, drop white space and split there, and split letters from marks, so that a
+    text's ids are those of its words, and a word's are those of its letters and of the mark that ends it.
     """
 
     def __init__(self, tokenizer_json: str, most: int = 1_000_000):
         super().__init__()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
         self.tokenizer, self.most = Tokenizer.from_str(tokenizer_json), most
 
     def encode(self, text: bytes) -> bytes:
         words = text.split()
-        new = list({w for w in words if w not in self})
+        new = {w for w in words if w not in self}
         if len(self) + len(new) > self.most:
             self.clear()
-            new = list(set(words))
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded, strict=True))
+            new = set(words)
+        if new:
+            self._learn(new)
         return b"".join(map(self.__getitem__, words))
 
+    def _learn(self, words: set[bytes]) -> None:
+        parts = {w: (w[:-1].lower(), w[-1:]) if w[-1:] in b".,!?" and w[-2:-1].isalpha() else (w.lower(),) for w in words}
+        stems = [s for s in {s for p in parts.values() for s in p} if s not in self]
+        encoded = self.tokenizer.encode_batch_fast([s.decode() for s in stems], add_special_tokens=False)
+        self.update((s, np.array(e.ids, "<u4").tobytes()) for s, e in zip(stems, encoded, strict=True))
+        self.update([(w, b"".join([self[s] for s in p])) for w, p in parts.items() if w not in self])
+
 
 def _pieces(tokenizer, capacity: int, keep_ids: bool):
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
