@@ -67,10 +67,10 @@ class Texts:
 
 
 def texts_of(column: pa.Array) -> Texts:
-    """The bytes of a string column; a null counts as an empty text."""
-    column = column.cast(pa.large_string())
+    """The bytes of a string or binary column; a null counts as an empty text."""
+    column = column.cast(pa.large_binary())
     if column.null_count:
-        column = column.fill_null("")
+        column = column.fill_null(b"")
     _, offsets, data = column.buffers()
     offsets = np.frombuffer(offsets, np.int64)[column.offset: column.offset + len(column) + 1] if offsets else np.zeros(1, np.int64)
     data = np.frombuffer(data, np.uint8)[offsets[0]: offsets[-1]] if data else np.zeros(0, np.uint8)

@@ -5,9 +5,12 @@ here rare n-grams come first.  A document whose prefix still has frequent n-gram
 gets a longer one, and must then share two, three or more tokens before anything is verified.  How
 frequent an n-gram is comes from hashed counters that every document adds to.
 
-Equal sets are one class from the start.  Classes then link to one hub each, the one they share most tokens
-with, so a group of near copies needs about as many comparisons as it has members.  Only classes that
+Equal sets are one class from the start.  Classes then link to a few hubs each, those they share most tokens
+with, so a group of near copies needs a few comparisons for each member.  Only classes that
 are still in different groups are compared pair by pair, and no link between groups is lost.
+
+Before two sets are compared, their parity sketches are: each n-gram flips one bit, so sets differ by at least
+as many n-grams as their sketches do by bits.  Few pairs that aren't similar pass this test.
 """
 
 from __future__ import annotations
@@ -26,7 +29,8 @@ from proxigrid.operators.graph import connected_components
 COUNTERS = 1 << 17
 MOST_SHARED = 4
 CANDIDATES = 16
-HUB_ROUNDS = 3
+HUBS = 3
+SKETCH_BYTES = 256
 
 
 def ngram_sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -48,6 +52,15 @@ def signatures(grams: np.ndarray, first: np.ndarray) -> np.ndarray:
     return Rolling(grams).slices(first[:-1], first[1:]).view(np.int64)
 
 
+def parity_sketches(grams: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each set, which bits an odd number of its n-grams falls on."""
+    bits = np.zeros((len(first) - 1, SKETCH_BYTES), np.uint8)
+    place = (grams >> np.uint64(32)) % np.uint64(8 * SKETCH_BYTES)
+    text = np.repeat(np.arange(len(bits)), np.diff(first))
+    np.bitwise_xor.at(bits, (text, (place >> np.uint64(3)).astype(np.int64)), np.uint8(1) << (place & np.uint64(7)).astype(np.uint8))
+    return bits
+
+
 def _members(width: int):
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = np.zeros(COUNTERS, np.int64)
@@ -56,10 +69,11 @@ def _members(width: int):
             counters += np.bincount((grams % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
             sizes = np.diff(first)
             yield pa.record_batch({"id": batch["id"], "version": batch["version"], "set": pa.array(signatures(grams, first), mask=sizes == 0),
-                                   "size": sizes, "counters": pa.nulls(len(batch), pa.binary())})
+                                   "size": sizes, "sketch": pa.array([x.tobytes() for x in parity_sketches(grams, first)], pa.binary()),
+                                   "counters": pa.nulls(len(batch), pa.binary())})
         if counters.any():
             one = pa.nulls(1, pa.int64())
-            yield pa.record_batch({"id": one, "version": one.cast(pa.int32()), "set": one, "size": one, "counters": pa.array([counters.tobytes()])})
+            yield pa.record_batch({"id": one, "version": one.cast(pa.int32()), "set": one, "size": one, "sketch": pa.nulls(1, pa.binary()), "counters": pa.array([counters.tobytes()])})
 
     return members
 
@@ -106,6 +120,17 @@ def _sets(width: int):
     return sets
 
 
+def _may_be_similar(percent: int):
+    def may_be_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch[f"sketch_{x}"].to_pylist()), np.uint64).reshape(len(batch), -1) for x in "ab")
+            apart = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)
+            both = batch["size_a"].to_numpy() + batch["size_b"].to_numpy()
+            yield pa.record_batch({"a": batch["a"], "b": batch["b"]}).filter(pa.array(apart * (100 + percent) <= both * (100 - percent)))
+
+    return may_be_similar
+
+
 def _similar(percent: int):
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,35 +154,37 @@ def group_similar(spark: SparkSession, docs: DataFrame, width: int = 5, percent:
     """
     work = Workspace(spark, "similar")
     texts = identified(docs)
-    members = work.save(texts.mapInArrow(_members(width), "id long, version int, set long, size long, counters binary"), "members")
+    members = work.save(texts.mapInArrow(_members(width), "id long, version int, set long, size long, sketch binary, counters binary"), "members")
     counters = spark.sparkContext.broadcast(
         members.where("counters is not null").select("counters").rdd.map(lambda r: np.frombuffer(r[0], np.int64))
         .treeAggregate(np.zeros(COUNTERS, np.int64), np.add, np.add))
-    classes = work.save(members.where("set is not null").groupBy("set").agg(F.min("id").alias("id")), "classes")
+    classes = members.where("set is not null").groupBy("set").agg(F.min(F.struct("id", "size", "sketch")).alias("one"))
+    classes = work.save(classes.select("set", "one.*"), "classes")
 
     prefixes = texts.mapInArrow(_prefixes(width, percent, counters), "gram long, set long, size int, level byte, shared byte")
     prefixes = work.save(prefixes.distinct(), "prefixes")
     lists = work.save(prefixes.join(_several(prefixes, "set"), "gram"), "lists")
     work.drop("prefixes")
-    used = lists.select("set").distinct().join(classes, "set")
-    sets = work.save(texts.join(used, "id").mapInArrow(_sets(width), "set long, grams binary").dropDuplicates(["set"]), "sets")
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
+        a, b = (classes.select(*[F.col(c).alias(n) for c, n in (("set", x), ("size", f"size_{x}"), ("sketch", f"sketch_{x}"))]) for x in "ab")
+        close = work.save(pairs.join(a, "a").join(b, "b").mapInArrow(_may_be_similar(percent), "a long, b long"), f"{name}_close")
+        used = close.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(classes.select("set", "id"), "set")
+        sets = work.save(texts.join(used, "id").mapInArrow(_sets(width), "set long, grams binary"), f"{name}_sets")
         a, b = (sets.select(F.col("set").alias(x), F.col("grams").alias(f"grams_{x}")) for x in "ab")
-        return work.save(pairs.join(a, "a").join(b, "b").select("a", "b", "grams_a", "grams_b").mapInArrow(_similar(percent), "a long, b long"), name)
-
-    links = None
-    groups = classes.select("set", F.col("id").alias("component"))
-    for turn in range(HUB_ROUNDS + 1):
-        rows = lists.join(groups, "set")
-        apart = work.save(rows.join(_several(rows, "component"), "gram"), f"apart{turn}")
-        pairs = _hubs(apart, turn) if turn < HUB_ROUNDS else _all_pairs(apart, percent)
-        found = verified(pairs, f"links{turn}")
-        work.drop(f"apart{turn}")
-        links = found if links is None else links.unionByName(found)
-        groups = _groups(work, links, classes, f"groups{turn}")
-    work.drop("lists", "sets")
-    found = members.where("counters is null").join(groups, "set", "left")
+        links = work.save(close.join(a, "a").join(b, "b").select("a", "b", "grams_a", "grams_b").mapInArrow(_similar(percent), "a long, b long"), name)
+        work.drop(f"{name}_close", f"{name}_sets")
+        return links
+
+    alone = lists.join(classes.select("set", F.col("id").alias("component")), "set")
+    near_hubs = verified(_hubs(alone), "to_hubs")
+    groups = _groups(work, near_hubs, classes, "first_groups")
+    rows = lists.join(groups, "set")
+    apart = work.save(rows.join(_several(rows, "component"), "gram"), "apart")
+    between = verified(_all_pairs(apart, percent), "between_groups")
+    groups = _groups(work, near_hubs.unionByName(between), classes, "groups")
+    work.drop("lists", "apart")
+    found = members.where("counters is null").drop("sketch").join(groups, "set", "left")
     return found.select("id", "version", F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component"))
 
 
@@ -166,13 +193,13 @@ def _several(rows: DataFrame, what: str) -> DataFrame:
     return rows.groupBy("gram").agg(F.min(what).alias("low"), F.max(what).alias("high")).where("low < high").select("gram")
 
 
-def _hubs(lists: DataFrame, turn: int) -> DataFrame:
-    """For each set the hub of another group that it shares most n-grams with; each list has one hub."""
-    order = F.xxhash64("set", F.lit(turn)) if turn else F.col("component")
-    hub = lists.groupBy("gram").agg(F.min_by(F.struct("set", "component"), F.struct(order, "set")).alias("hub"))
-    shared = lists.join(hub, "gram").where("component != hub.component").groupBy("set", F.col("hub.set").alias("hub")).agg(F.count("*").alias("n"))
-    best = shared.groupBy("set").agg(F.max_by("hub", F.struct("n", "hub")).alias("hub"))
-    return best.select(F.col("set").alias("a"), F.col("hub").alias("b"))
+def _hubs(lists: DataFrame) -> DataFrame:
+    """For each set, the hubs that it shares most n-grams with: one for each of a few ways to pick each list's hub."""
+    orders = [F.col("component"), *[F.xxhash64("set", F.lit(i)) for i in range(1, HUBS)]]
+    hubs = lists.groupBy("gram").agg(F.array(*[F.min_by("set", F.struct(o, "set")) for o in orders]).alias("hubs"))
+    shared = lists.join(hubs, "gram").select("set", F.posexplode("hubs").alias("way", "hub")).where("set != hub")
+    best = shared.groupBy("set", "way", "hub").agg(F.count("*").alias("n")).groupBy("set", "way").agg(F.max_by("hub", F.struct("n", "hub")).alias("hub"))
+    return best.select(F.least("set", "hub").alias("a"), F.greatest("set", "hub").alias("b")).distinct()
 
 
 def _all_pairs(lists: DataFrame, percent: int) -> DataFrame:

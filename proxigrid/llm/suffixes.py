@@ -8,7 +8,7 @@ Two arrays are built.  The first has only suffixes at places that the text itsel
 fourteen bytes: every string of `width` bytes holds one.  It shows where text repeats, and which marked
 places begin a whole repeated string.  Where two of these follow each other in the same earlier document, all
 that lies between repeats as well.  Only around the ends of such runs, and where a repeated text stands first,
-does the second array need every suffix.
+does the second array need every suffix.  It is built in PARTS, one after another, to save disk.
 
 Suffixes travel in packed blocks, one for each bucket and batch of documents.
 """
@@ -16,6 +16,7 @@ Suffixes travel in packed blocks, one for each bucket and batch of documents.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ WIDTH = 50
 CORE = 24
 BUCKET_BYTES = 1 << 26
 SAMPLE = 200
+PARTS = 3
 
 _PACKED = {"core": np.uint64, "whole": np.uint64, "id": np.int64, "version": np.int32, "place": np.int32}
 _BLOCK = "bucket int, " + ", ".join(f"{c} binary" for c in _PACKED)
@@ -80,9 +82,10 @@ def _blocks(batch: pa.RecordBatch, texts: Texts, at: np.ndarray, core: np.ndarra
     bucket, at = bucket[order], at[order]
     text = np.searchsorted(texts.offsets, at, "right") - 1
     ids, versions = (batch[c].to_numpy()[text] for c in ("id", "version"))
-    columns = {"core": core[order], "whole": whole[order], "id": ids, "version": versions, "place": (at - texts.offsets[text]).astype(np.int32)}
+    place = at - texts.offsets[text] + (batch["start"].to_numpy()[text] if "start" in batch.schema.names else 0)
+    columns = {"core": core[order] if core is not whole else core[:0], "whole": whole[order], "id": ids, "version": versions, "place": place.astype(np.int32)}
     begins = np.flatnonzero(np.append(True, np.diff(bucket) != 0)[: len(bucket)])
-    ends = np.append(begins[1:], len(bucket))
+    ends = np.append(begins, len(bucket))[1:]
     packed = {c: pa.array([v[a:b].tobytes() for a, b in zip(begins, ends, strict=True)], pa.binary()) for c, v in columns.items()}
     return pa.record_batch({"bucket": pa.array(bucket[begins], pa.int32())} | packed)
 
@@ -119,6 +122,8 @@ def _compare(cores: bool):
 
     def compare(table: pa.Table) -> pa.Table:
         s = {c: np.frombuffer(b"".join(table[c].to_pylist()), kind) for c, kind in _PACKED.items()}
+        if not cores:
+            s["core"] = s["whole"]
         order = np.lexsort([s["place"], s["id"], s["whole"], s["core"]])
         s = {c: v[order] for c, v in s.items()}
         new = np.append(True, (np.diff(s["core"]) != 0) | (np.diff(s["whole"]) != 0))[: len(order)]
@@ -147,9 +152,10 @@ def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return column.flatten().to_numpy(zero_copy_only=False), np.repeat(np.arange(len(column)), np.diff(column.offsets.to_numpy()))
 
 
-def _dense(width: int, splitters):
-    def dense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reach = width - CORE
+def _stretches(width: int):
+    """The stretches of each text in which every string of `width` bytes is to be compared."""
+
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices_of(batches):
             texts = texts_of(batch["text"])
             places, text = _flat(batch["places"])
@@ -158,16 +164,34 @@ def _dense(width: int, splitters):
             order = np.argsort(at)
             at, first_id, first_place = at[order], first_id[order], first_place[order]
             near = np.zeros(len(texts.data), bool)
-            near[::-1] = covered(len(near) - 1 - at, reach + 1, len(near))
+            near[::-1] = covered(len(near) - 1 - at, width - CORE + 1, len(near))
             # between two strings that follow each other in the same earlier document, everything repeats
             joined = np.flatnonzero((first_place[:-1] >= 0) & (first_place[1:] >= 0) & (first_id[:-1] == first_id[1:]) & (np.diff(at) <= width)
                                     & (np.diff(at) == np.diff(first_place)) & (np.diff(text[order]) == 0))
             near[covered(at[joined], at[joined + 1] - at[joined] + 1, len(near))] = False
-            ends = np.repeat(texts.offsets[1:], np.diff(texts.offsets))
+            near &= np.arange(len(near)) + width <= np.repeat(texts.offsets[1:], np.diff(texts.offsets))
+            edges = np.diff(np.concatenate([[0], near.view(np.int8), [0]]))
+            begins, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1) + width - 1
+            data, text = texts.data.tobytes(), np.searchsorted(texts.offsets, begins, "right") - 1
+            rows = pa.array(text)
+            yield pa.record_batch({"id": batch["id"].take(rows), "version": batch["version"].take(rows), "start": (begins - texts.offsets[text]).astype(np.int32),
+                                   "text": pa.array([data[a:b] for a, b in zip(begins, ends, strict=True)], pa.binary())})
+
+    return stretches
+
+
+def _dense(width: int, splitters, part: int):
+    """Every suffix of the stretches that belongs to this part of the array."""
+
+    def dense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices_of(batches):
+            texts = texts_of(batch["text"])
+            near = np.ones(len(texts.data), bool)
+            near[covered(texts.offsets[1:] - width + 1, width - 1, len(near))] = False
             starts = np.flatnonzero(near)
-            starts = starts[starts + width <= ends[starts]]
             whole = Rolling(texts.data).slices(starts, starts + width)
-            yield _blocks(batch, texts, starts, whole, whole, splitters.value)
+            own = whole % np.uint64(PARTS) == part
+            yield _blocks(batch, texts, starts[own], own_whole := whole[own], own_whole, splitters.value)
 
     return dense
 
@@ -219,8 +243,13 @@ def remove_repeated_bytes(spark: SparkSession, docs: DataFrame, width: int = WID
     found = texts.mapInArrow(_sparse(width, splitters), _BLOCK).groupBy("bucket").applyInArrow(_compare(True), _FOUND)
     sparse = work.save(_by_document(work.save(found, "marked"), ["places", "first_ids", "first_places"]), "sparse")
     work.drop("marked")
-    found = texts.join(sparse, ["id", "version"]).mapInArrow(_dense(width, splitters), _BLOCK).groupBy("bucket").applyInArrow(_compare(False), _FOUND)
-    dense = work.save(_by_document(found, ["places"]).withColumnRenamed("places", "dense"), "dense")
+    stretches = texts.join(sparse, ["id", "version"]).mapInArrow(_stretches(width), "id long, version int, start int, text binary")
+    stretches = work.save(stretches, "stretches")
+    parts = [work.save(stretches.mapInArrow(_dense(width, splitters, i), _BLOCK).groupBy("bucket").applyInArrow(_compare(False), _FOUND), f"part{i}")
+             for i in range(PARTS)]
+    work.drop("stretches")
+    dense = work.save(_by_document(reduce(DataFrame.unionByName, parts), ["places"]).withColumnRenamed("places", "dense"), "dense")
+    work.drop(*[f"part{i}" for i in range(PARTS)])
 
     whole = F.transform(F.filter(F.arrays_zip("places", "first_places"), lambda x: x["first_places"] >= 0), lambda x: x["places"])
     removed = sparse.select("id", "version", whole.alias("sparse")).join(dense, ["id", "version"], "full")
