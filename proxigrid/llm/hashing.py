@@ -83,7 +83,7 @@ def string_array(offsets: np.ndarray, data: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(offsets) - 1, buffers[1], buffers[2]).cast(pa.string())
 
 
-def slices_of(batches: Iterator[pa.RecordBatch], size: int = 2_000_000) -> Iterator[pa.RecordBatch]:
+def slices_of(batches: Iterator[pa.RecordBatch], size: int = 1_000_000) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about `size` text bytes, which bounds the memory of a task.
 
     The text is the column `text`, or that field of the struct `row`.  One longer than `size` is a batch

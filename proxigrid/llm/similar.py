@@ -16,21 +16,22 @@ as many n-grams as their sketches do by bits.  Few pairs that aren't similar pas
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from proxigrid.llm.hashing import LOWER, Rolling, slices_of, texts_of, words_of
 from proxigrid.llm.workspace import LAST_ID, Workspace, identified
 from proxigrid.operators.graph import connected_components
 
-COUNTERS = 1 << 17
+COUNTERS = 1 << 20
 MOST_SHARED = 4
 CANDIDATES = 16
 HUBS = 3
-SKETCH_BYTES = 256
+SKETCH_WORDS = 16
 
 
 def ngram_sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -54,26 +55,25 @@ def signatures(grams: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 def parity_sketches(grams: np.ndarray, first: np.ndarray) -> np.ndarray:
     """For each set, which bits an odd number of its n-grams falls on."""
-    bits = np.zeros((len(first) - 1, SKETCH_BYTES), np.uint8)
-    place = (grams >> np.uint64(32)) % np.uint64(8 * SKETCH_BYTES)
+    bits = np.zeros((len(first) - 1, SKETCH_WORDS), np.uint64)
     text = np.repeat(np.arange(len(bits)), np.diff(first))
-    np.bitwise_xor.at(bits, (text, (place >> np.uint64(3)).astype(np.int64)), np.uint8(1) << (place & np.uint64(7)).astype(np.uint8))
+    np.bitwise_xor.at(bits, (text, (grams >> np.uint64(38)) % np.uint64(SKETCH_WORDS)), np.uint64(1) << (grams >> np.uint64(32) & np.uint64(63)))
     return bits
 
 
 def _members(width: int):
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters = np.zeros(COUNTERS, np.int64)
+        counters = np.zeros(COUNTERS, np.int32)
         for batch in slices_of(batches):
             grams, first = ngram_sets(batch["text"], width)
             counters += np.bincount((grams % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
             sizes = np.diff(first)
             yield pa.record_batch({"id": batch["id"], "version": batch["version"], "set": pa.array(signatures(grams, first), mask=sizes == 0),
-                                   "size": sizes, "sketch": pa.array([x.tobytes() for x in parity_sketches(grams, first)], pa.binary()),
+                                   "size": sizes, "sketch": pa.FixedSizeListArray.from_arrays(parity_sketches(grams, first).view(np.int64).ravel(), SKETCH_WORDS).cast(pa.list_(pa.int64())),
                                    "counters": pa.nulls(len(batch), pa.binary())})
         if counters.any():
             one = pa.nulls(1, pa.int64())
-            yield pa.record_batch({"id": one, "version": one.cast(pa.int32()), "set": one, "size": one, "sketch": pa.nulls(1, pa.binary()), "counters": pa.array([counters.tobytes()])})
+            yield pa.record_batch({"id": one, "version": one.cast(pa.int32()), "set": one, "size": one, "sketch": pa.nulls(1, pa.list_(pa.int64())), "counters": pa.array([counters.tobytes()])})
 
     return members
 
@@ -120,15 +120,10 @@ def _sets(width: int):
     return sets
 
 
-def _may_be_similar(percent: int):
-    def may_be_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch[f"sketch_{x}"].to_pylist()), np.uint64).reshape(len(batch), -1) for x in "ab")
-            apart = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)
-            both = batch["size_a"].to_numpy() + batch["size_b"].to_numpy()
-            yield pa.record_batch({"a": batch["a"], "b": batch["b"]}).filter(pa.array(apart * (100 + percent) <= both * (100 - percent)))
-
-    return may_be_similar
+def _may_be_similar(percent: int) -> Column:
+    """Whether the sketches of sets a and b leave it open that these are similar."""
+    apart = reduce(Column.__add__, [F.bit_count(F.get("sketch_a", i).bitwiseXOR(F.get("sketch_b", i))) for i in range(SKETCH_WORDS)])
+    return apart * (100 + percent) <= (F.col("size_a") + F.col("size_b")) * (100 - percent)
 
 
 def _similar(percent: int):
@@ -154,9 +149,9 @@ def group_similar(spark: SparkSession, docs: DataFrame, width: int = 5, percent:
     """
     work = Workspace(spark, "similar")
     texts = identified(docs)
-    members = work.save(texts.mapInArrow(_members(width), "id long, version int, set long, size long, sketch binary, counters binary"), "members")
+    members = work.save(texts.mapInArrow(_members(width), "id long, version int, set long, size long, sketch array<long>, counters binary"), "members")
     counters = spark.sparkContext.broadcast(
-        members.where("counters is not null").select("counters").rdd.map(lambda r: np.frombuffer(r[0], np.int64))
+        members.where("counters is not null").select("counters").rdd.map(lambda r: np.frombuffer(r[0], np.int32).astype(np.int64))
         .treeAggregate(np.zeros(COUNTERS, np.int64), np.add, np.add))
     classes = members.where("set is not null").groupBy("set").agg(F.min(F.struct("id", "size", "sketch")).alias("one"))
     classes = work.save(classes.select("set", "one.*"), "classes")
@@ -168,7 +163,7 @@ def group_similar(spark: SparkSession, docs: DataFrame, width: int = 5, percent:
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
         a, b = (classes.select(*[F.col(c).alias(n) for c, n in (("set", x), ("size", f"size_{x}"), ("sketch", f"sketch_{x}"))]) for x in "ab")
-        close = work.save(pairs.join(a, "a").join(b, "b").mapInArrow(_may_be_similar(percent), "a long, b long"), f"{name}_close")
+        close = work.save(pairs.join(a, "a").join(b, "b").where(_may_be_similar(percent)).select("a", "b"), f"{name}_close")
         used = close.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(classes.select("set", "id"), "set")
         sets = work.save(texts.join(used, "id").mapInArrow(_sets(width), "set long, grams binary"), f"{name}_sets")
         a, b = (sets.select(F.col("set").alias(x), F.col("grams").alias(f"grams_{x}")) for x in "ab")
@@ -179,7 +174,7 @@ def group_similar(spark: SparkSession, docs: DataFrame, width: int = 5, percent:
     alone = lists.join(classes.select("set", F.col("id").alias("component")), "set")
     near_hubs = verified(_hubs(alone), "to_hubs")
     groups = _groups(work, near_hubs, classes, "first_groups")
-    rows = lists.join(groups, "set")
+    rows = lists.join(groups, "set").join(classes.select("set", "sketch"), "set")
     apart = work.save(rows.join(_several(rows, "component"), "gram"), "apart")
     between = verified(_all_pairs(apart, percent), "between_groups")
     groups = _groups(work, near_hubs.unionByName(between), classes, "groups")
@@ -204,10 +199,10 @@ def _hubs(lists: DataFrame) -> DataFrame:
 
 def _all_pairs(lists: DataFrame, percent: int) -> DataFrame:
     """All pairs of different groups that share as many n-grams of their prefixes as they must."""
-    a, b = (lists.select("gram", *[F.col(c).alias(f"{c}_{x}") for c in ("set", "size", "level", "shared", "component")]) for x in "ab")
+    a, b = (lists.select("gram", *[F.col(c).alias(f"{c}_{x}") for c in ("set", "size", "level", "shared", "component", "sketch")]) for x in "ab")
     least = F.least("shared_a", "shared_b")
     pairs = a.join(b, "gram").where("set_a < set_b and component_a != component_b").where(
-        (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")) & (F.greatest("level_a", "level_b") <= least))
+        (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")) & (F.greatest("level_a", "level_b") <= least) & _may_be_similar(percent))
     return (pairs.groupBy(F.col("set_a").alias("a"), F.col("set_b").alias("b")).agg(F.count("*").alias("n"), F.first(least).alias("least"))
             .where("n >= least").select("a", "b"))
 

@@ -10,20 +10,26 @@ from pyspark.sql import functions as F
 
 from proxigrid.plans.storage import new_work_dir
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: For each step: shuffle files go when it ends, and texts reach Python tasks in batches of bounded size.
+_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 #: Stands in for a null document id: such a document comes after all others.
 LAST_ID = (1 << 63) - 1
 
 
 @contextmanager
-def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_FREE_SHUFFLES, "false")
-    spark.conf.set(_FREE_SHUFFLES, "true")
+def _settings(spark: SparkSession) -> Iterator[None]:
+    before = {k: spark.conf.get(k) for k in _SETTINGS}
+    for k, v in _SETTINGS.items():
+        spark.conf.set(k, v)
     try:
         yield
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+        for k, v in before.items():
+            spark.conf.set(k, v)
 
 
 class Workspace:
@@ -36,7 +42,7 @@ class Workspace:
 
     def save(self, df: DataFrame, name: str) -> DataFrame:
         path = f"{self.root}/{name}"
-        with _shuffles_freed(self.spark):
+        with _settings(self.spark):
             df.write.mode("errorifexists").parquet(path)
         self._made.add(name)
         return self.spark.read.schema(df.schema).parquet(path)
