@@ -90,7 +90,7 @@ def assign_device_ids(lines: DataFrame) -> DataFrame:
 def device_id_from_path(lines: DataFrame) -> DataFrame:
     """(device_dir, id): the directory's integer value when it is all ASCII digits and fits 64 bits."""
     d = lines.select("device_dir").distinct()
-    return d.select("device_dir", F.when(F.col("device_dir").rlike("^[0-9]+$"), F.col("device_dir").try_cast("long")).alias("id"))
+    return d.select("device_dir", F.when(F.col("device_dir").rlike(r"\A[0-9]+\z"), F.col("device_dir").try_cast("long")).alias("id"))
 
 
 def line_block(file_name: str = "file_name", line_no: str = "line_no") -> Column:

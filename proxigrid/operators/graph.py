@@ -9,6 +9,8 @@ short and a lost executor costs one round, not the whole history.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,7 +47,7 @@ def _unsettled(edges: DataFrame, group: list[str]) -> int:
     return stats.where((F.col("m") < F.col("u")) & (F.col("deg") > 1)).limit(1).count()
 
 
-def connected_components(edges: DataFrame, group: list[str], max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame, group: list[str]) -> DataFrame:
     """Label every node with the smallest node of its component, per group.
 
     edges: columns *group, a, b (undirected, a != b).  Alternates the
@@ -54,15 +56,15 @@ def connected_components(edges: DataFrame, group: list[str], max_rounds: int = 6
     to its component's minimum.  Output: *group, node, component.
     """
     e = edges.select(*group, "a", "b").where(F.col("a") != F.col("b")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    settled = False
+    while not settled:
         e = _small_star(_large_star(e, group), group).checkpoint()
-        if _unsettled(e, group) == 0:
-            break
+        settled = _unsettled(e, group) == 0
     sym = _both_ways(e, group)
     return sym.groupBy(*group, F.col("u").alias("node")).agg(F.least(F.col("u"), F.min("v")).alias("component"))
 
 
-def earliest_arrival(contacts: DataFrame, source: int, start_us: int, max_rounds: int = 10_000) -> DataFrame:
+def earliest_arrival(contacts: DataFrame, source: int, start_us: int) -> DataFrame:
     """Earliest time each device can be reached from `source` through time-respecting contacts.
 
     contacts: (a, b, t_us) usable from a to b at time t_us.  Round h relaxes
@@ -77,7 +79,7 @@ def earliest_arrival(contacts: DataFrame, source: int, start_us: int, max_rounds
     usable = contacts.where(F.col("t_us") >= F.lit(start_us)).select("a", "b", "t_us").checkpoint()
     best = spark.createDataFrame([(int(source), int(start_us), 0)], "id long, t_us long, hops int").checkpoint()
     frontier = best
-    for h in range(1, max_rounds + 1):
+    for h in count(1):
         cand = frontier.select(F.col("id").alias("a"), F.col("t_us").alias("ta")).join(usable, "a").where(
             F.col("t_us") >= F.col("ta")
         )

@@ -132,11 +132,12 @@ def dense_ids(df: DataFrame, col: str, out: str = "id", partitions: int | None =
 
     The distinct values are range-partitioned, numbered inside each range, and
     shifted by the sizes of the ranges before it (a table of one row per
-    range).  No step sorts all values in one task.
+    range).  No step sorts all values in one task.  Range borders come from a
+    sample, so the ranges are checkpointed and both branches read the same ones.
     """
     distinct = df.select(col).distinct()
     ranged = distinct.repartitionByRange(*([partitions] if partitions else []), col)
-    ranged = ranged.withColumn("_p", F.spark_partition_id())
+    ranged = ranged.withColumn("_p", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_p").orderBy(col)))
     sizes = local.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)

@@ -31,6 +31,11 @@ def after_cursor(event: Column, cursor: Column) -> Column:
     return cursor.isNull() | (event > cursor)
 
 
+def requested(log: DataFrame, requests: DataFrame) -> DataFrame:
+    """The log rows of devices that someone follows, so that no other history is shuffled."""
+    return log.join(requests.select(F.col("viewer_id").alias("id")).distinct(), "id", "left_semi")
+
+
 def track_since(fixes: DataFrame, requests: DataFrame) -> DataFrame:
     """For each follow request, the followed device's current fixes after its cursor.
 
@@ -38,7 +43,7 @@ def track_since(fixes: DataFrame, requests: DataFrame) -> DataFrame:
     unknown devices get none.  Spark picks broadcast or shuffle from the
     measured sizes (AQE), so the request table is never assumed small.
     """
-    cur = latest_fixes(fixes)
+    cur = latest_fixes(requested(fixes, requests))
     r = requests.select("request_id", F.col("viewer_id").alias("id"), "cursor")
     return cur.join(r, "id").where(after_cursor(F.col("event"), F.col("cursor"))).select(
         "request_id", "id", "timestamp", "latitude", "longitude", "altitude", "event"
@@ -47,7 +52,7 @@ def track_since(fixes: DataFrame, requests: DataFrame) -> DataFrame:
 
 def contacts_since(contacts: DataFrame, requests: DataFrame) -> DataFrame:
     """For each follow request, the followed device's current contacts emitted after its cursor."""
-    cur = latest_contacts(contacts)
+    cur = latest_contacts(requested(contacts, requests))
     r = requests.select("request_id", F.col("viewer_id").alias("id"), "cursor")
     return cur.join(r, "id").where(after_cursor(F.col("event"), F.col("cursor"))).select(
         "request_id", "nearby", "timestamp", "event"
@@ -65,7 +70,7 @@ def next_cursors(delivered: DataFrame, requests: DataFrame, bump_seconds: float
 
 def event_order(fixes: DataFrame, cfg: ProximityConfig = DEFAULTS) -> DataFrame:
     """Current fixes of each device numbered from 1 in (event, timestamp) order."""
-    cur = latest_fixes(fixes).select("id", "timestamp", "event")
+    cur = latest_fixes(requested(fixes, requests)).select("id", "timestamp", "event")
     bucket = micros("event") - F.pmod(micros("event"), F.lit(cfg.scan_bucket_us))
     return bucketed_row_number(cur, ["id"], bucket, [F.col("event"), F.col("timestamp")], "seq").select(
         "id", "timestamp", "event", "seq"
