@@ -27,6 +27,8 @@ class ProximityConfig:
     slide_seconds: int = 150
     # Watermark delay plus allowed lateness: late fixes are joined for 15 min.
     lateness_seconds: int = 900
+    # Live queries set fixes aside that are dated more than this after their clock.
+    clock_error_seconds: int = 300
     # A track segment ends after an event gap of more than this many seconds.
     track_gap_seconds: float = 301.0
     # A contact labelled t shows the neighbour's fixes with t - 150 s < event <= t.

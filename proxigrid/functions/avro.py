@@ -133,11 +133,3 @@ def encode_framed(columns: dict[str, np.ndarray], fields, schema_id: int) -> pa.
     offsets = np.zeros(n + 1, np.int32)
     np.cumsum(lengths, out=offsets[1:])
     return pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(offsets), pa.py_buffer(flat.tobytes())])
-
-
-def int64_big_endian(ids: np.ndarray) -> pa.Array:
-    """8-byte big-endian keys of int64 values."""
-    n = len(ids)
-    raw = np.ascontiguousarray(ids.astype(">i8")).view(np.uint8).reshape(n, 8)
-    offsets = np.arange(0, 8 * n + 1, 8, dtype=np.int32)
-    return pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(offsets), pa.py_buffer(raw.tobytes())])

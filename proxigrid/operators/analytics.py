@@ -55,10 +55,13 @@ def contact_summary_daily(contact_log: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_neighbours(contact_log: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of each device's distinct neighbours (mergeable, one pass)."""
+def approx_distinct_neighbours(contact_log: DataFrame, lg_buckets: int = 14) -> DataFrame:
+    """HyperLogLog estimate of each device's distinct neighbours (one pass).
+
+    A sketch starts as a short list, so devices with few neighbours cost little.
+    """
     c = contact_log.where(F.col("id") != F.col("nearby"))
-    return c.groupBy("id").agg(F.approx_count_distinct("nearby", rsd).cast("double").alias("neighbours_estimate"))
+    return c.groupBy("id").agg(F.hll_sketch_estimate(F.hll_sketch_agg("nearby", lg_buckets)).cast("double").alias("neighbours_estimate"))
 
 
 def approx_hourly_devices(fix_log: DataFrame, rsd: float = 0.01) -> DataFrame:

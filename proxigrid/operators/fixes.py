@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from proxigrid.config import DEFAULTS, ProximityConfig
 from proxigrid.functions.grid import cover_axis, grid_x, grid_y, valid_position
 from proxigrid.functions.timecols import (
+    US_PER_MS,
+    US_PER_SECOND,
     from_micros,
     micros,
     slot_of,
+    truncate_ts,
     window_end_us,
     window_ends,
-    US_PER_MS,
 )
 from proxigrid.schemas import FIX_COLUMNS
 
@@ -100,7 +102,9 @@ def retain_recent(fixes: DataFrame, as_of, ttl_seconds: int = DEFAULTS.retention
     """Rows whose event is at most ttl before as_of, as topic retention keeps them.
 
     Rows after as_of are kept.  A simple lower bound on event, so it reaches
-    the Parquet scan as a pushed filter and prunes event_hour partitions.
+    the Parquet scan as a pushed filter; a log with an event_hour column, as
+    ingest writes it, is also pruned by partition.
     """
     bound = as_of - F.expr(f"INTERVAL {int(ttl_seconds)} SECONDS")
-    return fixes.where(F.col("event") >= bound)
+    kept = fixes.where(F.col("event") >= bound)
+    return kept.where(F.col("event_hour") >= truncate_ts(bound, 3600 * US_PER_SECOND)) if "event_hour" in fixes.columns else kept

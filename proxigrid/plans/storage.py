@@ -31,6 +31,20 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def table_versions(spark: SparkSession, path: str, table: str) -> tuple[str | None, str]:
+    """The newest version folder under path that holds the whole table (None: no such), and the folder for the next.
+
+    Runs that stopped half way leave a version without the table's success marker; it is passed over.
+    """
+    base = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(base)] if fs.exists(base) else []
+    numbers = sorted(int(n.removeprefix("version-")) for n in names if n.startswith("version-"))
+    marker = lambda n: spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/version-{n}/{table}/_SUCCESS")
+    newest = next((f"{path}/version-{n}" for n in reversed(numbers) if fs.exists(marker(n))), None)
+    return newest, f"{path}/version-{max(numbers, default=0) + 1}"
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, sort_by: list[str] | None = None) -> None:
     """Write a Parquet table.
 

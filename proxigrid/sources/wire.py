@@ -13,18 +13,19 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from proxigrid.config import DEFAULTS
 from proxigrid.functions import avro
+from proxigrid.functions.keys import record_key
 
 # The UDFs below are closures; shipping the codec module by value lets Python
 # workers run them without the package installed on every executor.
 cloudpickle.register_pickle_by_value(avro)
 
 _INT32 = (-(2 ** 31), 2 ** 31 - 1)
-_MAX_MS = 9_000_000_000_000_000  # beyond this, ms do not fit a Spark timestamp
+_MAX_MS = (2 ** 63 - 1) // 1000  # beyond this, ms do not fit a Spark timestamp
 
 DECODED_FIX_TYPE = (
     "struct<ok:boolean,id:bigint,timestamp:bigint,latitude:double,longitude:double,altitude:int,event_ms:bigint>"
@@ -49,7 +50,7 @@ def _fix_decoder(schema_id: int):
         names = ["ok", "id", "timestamp", "latitude", "longitude", "altitude", "event_ms"]
         return pa.StructArray.from_arrays(arrays, names=names)
 
-    return decode
+    return decode.asNondeterministic()  # else a filter on the result decodes every record again
 
 
 DECODED_CONTACT_TYPE = "struct<ok:boolean,id:bigint,nearby:bigint,timestamp_ms:bigint,event_ms:bigint>"
@@ -70,7 +71,7 @@ def _contact_decoder(schema_id: int):
         ]
         return pa.StructArray.from_arrays(arrays, names=["ok", "id", "nearby", "timestamp_ms", "event_ms"])
 
-    return decode
+    return decode.asNondeterministic()  # else a filter on the result decodes every record again
 
 
 @lru_cache(maxsize=None)
@@ -105,13 +106,12 @@ def _contact_encoder(schema_id: int):
     return encode
 
 
-@lru_cache(maxsize=None)
-def _key_encoder():
-    @F.arrow_udf("binary")
-    def encode(ids: pa.Array) -> pa.Array:
-        return avro.int64_big_endian(np.asarray(ids.to_numpy(zero_copy_only=False), np.int64))
+def _fits(ms: Column) -> Column:
+    return ms.between(-_MAX_MS, _MAX_MS)
 
-    return encode
+
+def _timestamp(ms: Column) -> Column:
+    return F.when(_fits(ms), F.timestamp_millis(ms))
 
 
 def decode_fix_records(records: DataFrame, schema_id: int = DEFAULTS.fix_schema_id) -> DataFrame:
@@ -121,7 +121,7 @@ def decode_fix_records(records: DataFrame, schema_id: int = DEFAULTS.fix_schema_
     """
     d = records.select("partition", "offset", _fix_decoder(schema_id)(F.col("value")).alias("d"))
     ms = F.col("d.event_ms")
-    event = F.when(F.abs(ms) < F.lit(_MAX_MS), F.timestamp_millis(ms))
+    event = _timestamp(ms)
     return d.select(
         "partition",
         "offset",
@@ -141,10 +141,11 @@ def decoded_fixes(records: DataFrame, schema_id: int = DEFAULTS.fix_schema_id) -
 
 
 def split_records(records: DataFrame, schema_id: int = DEFAULTS.fix_schema_id) -> tuple[DataFrame, DataFrame]:
-    """(decoded fixes, quarantined raw records) from one decode pass over the records."""
+    """(decoded fixes, quarantined raw records); a record whose event fits no timestamp is quarantined too."""
     d = records.select("*", _fix_decoder(schema_id)(F.col("value")).alias("d"))
     ms = F.col("d.event_ms")
-    good = d.where("d.ok").select(
+    usable = F.col("d.ok") & F.coalesce(_fits(ms), F.lit(False))
+    good = d.where(usable).select(
         "partition",
         "offset",
         F.col("d.id").alias("id"),
@@ -152,9 +153,9 @@ def split_records(records: DataFrame, schema_id: int = DEFAULTS.fix_schema_id) -
         F.col("d.latitude").alias("latitude"),
         F.col("d.longitude").alias("longitude"),
         F.col("d.altitude").alias("altitude"),
-        F.when(F.abs(ms) < F.lit(_MAX_MS), F.timestamp_millis(ms)).alias("event"),
+        _timestamp(ms).alias("event"),
     )
-    bad = d.where(~F.col("d.ok")).select("partition", "offset", "key", "value", "timestamp")
+    bad = d.where(~usable).select("partition", "offset", "key", "value", "timestamp")
     return good, bad
 
 
@@ -164,7 +165,7 @@ def decode_contact_records(records: DataFrame, schema_id: int = DEFAULTS.contact
 
     def ts(c: str) -> F.Column:
         ms = F.col(f"d.{c}")
-        return F.when(F.abs(ms) < F.lit(_MAX_MS), F.timestamp_millis(ms))
+        return _timestamp(ms)
 
     return d.select(
         *[c for c in records.columns if c not in ("key", "value", "timestamp")],
@@ -192,14 +193,14 @@ def encode_fixes(fixes: DataFrame, schema_id: int = DEFAULTS.fix_schema_id) -> D
     value = _fix_encoder(schema_id)(
         F.col("id"), F.col("timestamp"), F.col("latitude"), F.col("longitude"), F.col("altitude"), F.unix_millis("event")
     )
-    return ok.select(_key_encoder()(F.col("id")).alias("key"), value.alias("value"), F.col("event").alias("timestamp"))
+    return ok.select(record_key("id").alias("key"), value.alias("value"), F.col("event").alias("timestamp"))
 
 
 def encode_contacts(contacts: DataFrame, schema_id: int = DEFAULTS.contact_schema_id) -> DataFrame:
     """Contact-topic records (key, value) for contacts whose ids fit Avro ints."""
     ok = contacts.where(fits_int32("id") & fits_int32("nearby"))
     value = _contact_encoder(schema_id)(F.col("id"), F.col("nearby"), F.unix_millis("timestamp"), F.unix_millis("event"))
-    return ok.select(_key_encoder()(F.col("id")).alias("key"), value.alias("value"))
+    return ok.select(record_key("id").alias("key"), value.alias("value"))
 
 
 def fix_stream_metrics(records: DataFrame, schema_id: int = DEFAULTS.fix_schema_id) -> DataFrame:

@@ -10,25 +10,18 @@ so state of windows behind the watermark is dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from proxigrid.config import DEFAULTS, ProximityConfig
 from proxigrid.functions.grid import cover_axis, grid_x, grid_y, valid_position
 from proxigrid.functions.timecols import micros, window_struct_label
+from proxigrid.streaming.clock import ahead_of_clock
 
 
-def with_event_time(fixes: DataFrame, cfg: ProximityConfig = DEFAULTS, max_future_seconds: int | None = None) -> DataFrame:
-    """Valid fixes with the watermark on event.
-
-    Spark's watermark follows the greatest event time seen, so one far-future
-    fix would expire every open window; max_future_seconds (relative to the
-    processing clock) keeps such fixes out of the live join.
-    """
-    f = fixes.where(valid_position())
-    if max_future_seconds is not None:
-        f = f.where(F.col("event") <= F.current_timestamp() + F.expr(f"INTERVAL {int(max_future_seconds)} SECONDS"))
-    return f.withWatermark("event", f"{cfg.lateness_seconds} seconds")
+def with_event_time(fixes: DataFrame, cfg: ProximityConfig = DEFAULTS, clock: Column | None = None) -> DataFrame:
+    """Valid fixes with the watermark on event, without those dated ahead of the clock."""
+    return fixes.where(valid_position() & ~ahead_of_clock(clock, cfg)).withWatermark("event", f"{cfg.lateness_seconds} seconds")
 
 
 def _presence(fixes: DataFrame, cfg: ProximityConfig) -> DataFrame:
@@ -69,9 +62,12 @@ def live_pairs(fixes: DataFrame, cfg: ProximityConfig = DEFAULTS) -> DataFrame:
     return pairs.dropDuplicates(["w", "u", "v"])
 
 
-def live_contacts(fixes: DataFrame, cfg: ProximityConfig = DEFAULTS) -> DataFrame:
-    """Directed contacts (id, nearby, timestamp, event) of a fix stream; event is the emission time."""
-    und = live_pairs(with_event_time(fixes, cfg), cfg).select(
+def live_contacts(fixes: DataFrame, cfg: ProximityConfig = DEFAULTS, clock: Column | None = None) -> DataFrame:
+    """Directed contacts (id, nearby, timestamp, event) of a fix stream; event is the emission time.
+
+    Fixes dated ahead of the clock take no part; the batch backfill finds their contacts.
+    """
+    und = live_pairs(with_event_time(fixes, cfg, clock), cfg).select(
         "u", "v", window_struct_label("w").alias("timestamp"), F.current_timestamp().alias("event")
     )
     fwd = F.struct(F.col("u").alias("id"), F.col("v").alias("nearby"), "timestamp", "event")

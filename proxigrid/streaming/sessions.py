@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from proxigrid.config import DEFAULTS, ProximityConfig
 from proxigrid.functions.grid import valid_position
+from proxigrid.streaming.clock import ahead_of_clock
 
 
-def track_sessions(fix_stream: DataFrame, cfg: ProximityConfig = DEFAULTS) -> DataFrame:
+def track_sessions(fix_stream: DataFrame, cfg: ProximityConfig = DEFAULTS, clock: Column | None = None) -> DataFrame:
     """Closed sessions per device: (id, session_start, session_end, first_event, last_event, fixes, bounds).
 
     A session window joins the next fix when it comes at most the gap after
     the last one (a gap of exactly 301 s stays, 301.001 s splits), so the
     session gap is the track gap plus one microsecond.  In append mode a
-    session is emitted once the watermark passes its end.
+    session is emitted once the watermark passes its end; those still open
+    when the input ends are not.  Fixes dated ahead of the clock take no part.
     """
     gap_us = cfg.track_gap_us + 1
     gap = f"{gap_us} microseconds"
-    f = fix_stream.where(valid_position()).withWatermark("event", f"{cfg.lateness_seconds} seconds")
+    f = fix_stream.where(valid_position() & ~ahead_of_clock(clock, cfg)).withWatermark("event", f"{cfg.lateness_seconds} seconds")
     s = f.groupBy("id", F.session_window("event", gap).alias("s")).agg(
         F.min("event").alias("first_event"),
         F.max("event").alias("last_event"),

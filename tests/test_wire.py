@@ -144,3 +144,25 @@ def test_codec_round_trip_random_values():
                 assert (out[name] == cols[name]).all()
 
     check()
+
+
+def test_filter_on_decoded_records_decodes_once(spark, small_dir):
+    topic = spark.read.parquet(f"{small_dir}/fix_topic.parquet")
+    good, _ = wire.split_records(topic)
+    for decoded in (good, wire.decoded_fixes(topic)):
+        plan = decoded._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("ArrowEvalPython") == 1
+
+
+def test_backfill_runs_again_without_change(spark, scratch):
+    from proxigrid.plans.contacts import backfill_contacts
+    from support import contacts, fixes, ms_of
+
+    records = wire.encode_fixes(fixes(spark, [(1, 39.9, 116.3, 10), (2, 39.9, 116.3, 20)]))
+    records = records.withColumns({"partition": F.lit(0), "offset": F.monotonically_increasing_id()})
+    # One contact that the records show too, emitted later, and one that only the log has.
+    log = contacts(spark, [(1, 2, 149_999, 50_000), (5, 6, 149_999, 60_000)])
+    expected = [(1, 2, 149_999, 50_000), (1, 2, 299_999, 20_000), (2, 1, 149_999, 20_000), (2, 1, 299_999, 20_000), (5, 6, 149_999, 60_000)]
+    for known in (log, log, log.limit(0)):
+        merged = backfill_contacts(spark, records, known, f"{scratch}/table")
+        assert sorted((r["id"], r["nearby"], ms_of(r["timestamp"]), ms_of(r["event"])) for r in merged.collect()) == expected
