@@ -35,10 +35,10 @@ def parse_number(c: Column) -> Column:
     return F.when(c.rlike(_NUMBER), c.try_cast("double"))
 
 
-def recorded_seconds(date: Column, time: Column) -> Column:
-    """Epoch seconds of 'yyyy-MM-dd' and 'HH:mm:ss' read as UTC (null when malformed)."""
+def recorded_seconds(date: Column, time: Column, zone: str = "UTC") -> Column:
+    """Epoch seconds of 'yyyy-MM-dd' and 'HH:mm:ss' in a time zone (null when malformed)."""
     ts = F.try_to_timestamp(F.concat(date, F.lit(" "), time, F.lit(" +0000")), F.lit(_TIME_PATTERN))
-    return F.unix_seconds(ts)
+    return F.unix_seconds(F.to_utc_timestamp(ts, zone))
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -46,12 +46,12 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") >= F.lit(HEADER_LINES))
 
 
-def parse_fix_lines(lines: DataFrame) -> DataFrame:
+def parse_fix_lines(lines: DataFrame, zone: str = "UTC") -> DataFrame:
     """Each data line with ok and its typed fields (null unless ok).
 
     ok: exactly 7 comma-separated fields; finite latitude and longitude within
     +-90 and +-180; a numeric altitude (rounded half to even); a valid
-    'yyyy-MM-dd HH:mm:ss' date and time (read as UTC).
+    'yyyy-MM-dd HH:mm:ss' date and time, recorded in the given zone.
     """
     d = data_lines(lines)
     fields = F.transform(F.split(strip_text(F.col("line")), ",", -1), lambda s: strip_text(s))
@@ -59,7 +59,7 @@ def parse_fix_lines(lines: DataFrame) -> DataFrame:
     lat = parse_number(F.get(F.col("_f"), 0))
     lon = parse_number(F.get(F.col("_f"), 1))
     alt = F.bround(parse_number(F.get(F.col("_f"), 3))).try_cast("int")
-    secs = recorded_seconds(F.get(F.col("_f"), 5), F.get(F.col("_f"), 6))
+    secs = recorded_seconds(F.get(F.col("_f"), 5), F.get(F.col("_f"), 6), zone)
     d = d.select(
         "device_dir", "file_name", "line_no", "line", F.size("_f").alias("_n"),
         lat.alias("_lat"), lon.alias("_lon"), alt.alias("_alt"), secs.alias("_ts"),

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from proxigrid.functions.timecols import utc_literal
 from proxigrid.operators import archive as AR
 from proxigrid.plans.archive import replay_records
@@ -102,3 +104,12 @@ def test_long_files_split_into_blocks(spark, small_dir, monkeypatch):
     assert_same(jobs.recording_order_job(spark, small_dir), con, jobs.RECORDING_ORDER_SQL)
     assert_same(jobs.rebase_timeline_job(spark, small_dir), con, jobs.REBASE_TIMELINE_SQL)
     assert_same(jobs.archive_quality_report_job(spark, small_dir), con, jobs.ARCHIVE_QUALITY_REPORT_SQL)
+
+
+def test_recorded_times_in_a_zone(spark):
+    text = spark.createDataFrame([("2024-01-15", "08:00:00"), ("2024-07-15", "08:00:00"), ("2024-07-15", "8")], "d string, t string")
+    seconds = lambda zone: [r[0] for r in text.select(AR.recorded_seconds(F.col("d"), F.col("t"), zone)).collect()]
+    utc = [1705305600, 1721030400, None]
+    assert seconds("UTC") == utc
+    # One hour ahead in winter, two in summer.
+    assert seconds("Europe/Berlin") == [utc[0] - 3600, utc[1] - 7200, None]
