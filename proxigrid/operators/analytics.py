@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from proxigrid.config import DEFAULTS, ProximityConfig
 from proxigrid.functions.grid import valid_position
-from proxigrid.functions.timecols import from_micros, micros, truncate_ts, utc_date, US_PER_MS, US_PER_SECOND
+from proxigrid.functions.timecols import floor_div, from_micros, micros, to_millis, truncate_ts, utc_date, US_PER_DAY, US_PER_MS, US_PER_SECOND
+from proxigrid.operators.leases import lease_episodes
 from proxigrid.operators.ordering import gap_segments
+from proxigrid.schemas import CONTACT_COLUMNS
 
 
 def distinct_contacts(contact_log: DataFrame) -> DataFrame:
@@ -55,6 +57,37 @@ def contact_summary_daily(contact_log: DataFrame) -> DataFrame:
     )
 
 
+def contact_duration_daily(contact_log: DataFrame, cfg: ProximityConfig = DEFAULTS) -> DataFrame:
+    """Per unordered pair and UTC day, the milliseconds that their merged leases cover: (u, v, day, covered_ms).
+
+    One direction of a contact is enough.  Leases are merged first, so time that several
+    contacts cover counts once; a lease across midnight is divided between its days.
+    """
+    pairs = contact_log.where(F.col("id") != F.col("nearby")).select(
+        F.least("id", "nearby").alias("u"), F.greatest("id", "nearby").alias("v"), truncate_ts("timestamp", US_PER_MS).alias("timestamp")
+    ).distinct()
+    leases = lease_episodes(pairs, ["u", "v"], cfg).select("u", "v", to_millis("lease_start").alias("after"), to_millis("lease_end").alias("until"))
+    day_ms = US_PER_DAY // US_PER_MS
+    days = F.sequence(floor_div(F.col("after") + 1, day_ms), floor_div("until", day_ms))
+    each = leases.withColumn("d", F.explode(days))
+    covered = F.least("until", (F.col("d") + 1) * day_ms - 1) - F.greatest("after", F.col("d") * day_ms - 1)
+    return each.groupBy("u", "v", F.date_from_unix_date(F.col("d").cast("int")).alias("day")).agg(F.sum(covered).alias("covered_ms"))
+
+
+def reconcile_contacts(expected: DataFrame, recorded: DataFrame) -> DataFrame:
+    """Contacts (id, nearby, timestamp) that only one of two tables has, with a status.
+
+    'missing': expected, but not recorded; 'unsupported': recorded, but not expected.
+    Repeats and emission times don't matter.  Both tables share one aggregate, so rows
+    are combined before the shuffle and neither side is joined.
+    """
+    key = CONTACT_COLUMNS[:3]
+    rows = expected.select(*key, F.lit(True).alias("e")).unionByName(recorded.select(*key, F.lit(False).alias("e")))
+    sides = rows.groupBy(*key).agg(F.bool_or("e").alias("expected"), F.bool_and("e").alias("only_expected"))
+    status = F.when(F.col("only_expected"), "missing").when(~F.col("expected"), "unsupported")
+    return sides.select(*key, status.alias("status")).where("status is not null")
+
+
 def approx_distinct_neighbours(contact_log: DataFrame, lg_buckets: int = 14) -> DataFrame:
     """HyperLogLog estimate of each device's distinct neighbours (one pass).
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from proxigrid.config import DEFAULTS
 from proxigrid.functions.timecols import from_micros, micros, US_PER_SECOND
@@ -24,6 +25,7 @@ _STRIP_CHARS = " \t\n\x0b\x0c\r\ufeff"
 # A plain decimal number, optionally signed, with an optional exponent.
 _NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _TIME_PATTERN = "yyyy-MM-dd HH:mm:ss Z"
+EARTH_RADIUS_M = 6_371_000
 
 
 def strip_text(c: Column) -> Column:
@@ -154,3 +156,37 @@ def archive_quality_report(lines: DataFrame) -> DataFrame:
         F.coalesce("sentinel_altitude", F.lit(0)).alias("sentinel_altitude"),
         F.coalesce("repeated_lines", F.lit(0)).alias("repeated_lines"),
     )
+
+
+def great_circle_m(a: Column, b: Column) -> Column:
+    """Metres between two points with latitude and longitude in degrees (haversine; null if either is)."""
+    lat_a, lat_b = F.radians(a["latitude"]), F.radians(b["latitude"])
+    half = lambda x: F.pow(F.sin(x / 2), 2)
+    h = half(lat_b - lat_a) + F.cos(lat_a) * F.cos(lat_b) * half(F.radians(b["longitude"] - a["longitude"]))
+    return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.when(h > 1, 1.0).otherwise(h)))
+
+
+def trip_summary(lines: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Per trip file with a good line: first and last recorded time, good lines, and the distance covered.
+
+    Times are read in the recorder's zone.  Lines at exactly 0,0 hold no reading and count for
+    everything but the distance.  Lines are scanned in blocks; the steps between blocks come from each
+    block's first and last point.
+    """
+    trip = ["device_dir", "file_name"]
+    read = (F.col("latitude") != 0) | (F.col("longitude") != 0)
+    good = parse_fix_lines(lines, zone).where("ok").select(
+        *trip, "line_no", "timestamp", F.floor(F.col("line_no") / LINES_PER_BLOCK).alias("block"),
+        F.when(read, F.struct("latitude", "longitude")).alias("point"))
+    before = Window.partitionBy(*trip, "block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    steps = good.withColumn("step", great_circle_m(F.last("point", ignorenulls=True).over(before), F.col("point")))
+    at = F.when(F.col("point").isNotNull(), F.col("line_no"))
+    blocks = steps.groupBy(*trip, "block").agg(
+        F.min("timestamp").alias("started"), F.max("timestamp").alias("ended"), F.count(F.lit(1)).alias("fixes"),
+        F.sum("step").alias("inside"), F.min_by("point", at).alias("first"), F.max_by("point", at).alias("last"))
+    earlier = Window.partitionBy(*trip).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("edge", great_circle_m(F.last("last", ignorenulls=True).over(earlier), F.col("first")))
+    metres = F.coalesce("inside", F.lit(0.0)) + F.coalesce("edge", F.lit(0.0))
+    return blocks.groupBy(*trip).agg(
+        F.timestamp_seconds(F.min("started")).alias("started_at"), F.timestamp_seconds(F.max("ended")).alias("ended_at"),
+        F.sum("fixes").alias("fixes"), F.sum(metres).alias("distance_m"))

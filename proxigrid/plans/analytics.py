@@ -11,7 +11,10 @@ from proxigrid.config import DEFAULTS, ProximityConfig
 from proxigrid.functions.timecols import from_micros, micros, utc_date, utc_literal
 from proxigrid.operators import analytics as AN
 from proxigrid.operators import graph as GR
-from proxigrid.plans.sql_fragments import ts
+from proxigrid.operators.contacts import detect_contacts
+from proxigrid.operators.dwell import vertex_dwell
+from proxigrid.plans.contacts import DETECT_CONTACTS_SQL
+from proxigrid.plans.sql_fragments import GX, GY, SEGMENTS, ts
 from proxigrid.sources.tables import read_contact_log, read_fix_log
 
 
@@ -30,6 +33,21 @@ def contact_summary_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return AN.contact_summary_daily(read_contact_log(spark, data_dir))
 
 
+def contact_duration_daily_job(spark: SparkSession, data_dir: str, cfg: ProximityConfig = DEFAULTS) -> DataFrame:
+    """Per device pair and day, how long their contacts lasted in total, to rank sustained exposure."""
+    return AN.contact_duration_daily(read_contact_log(spark, data_dir), cfg)
+
+
+def reconcile_contact_table_job(spark: SparkSession, data_dir: str, cfg: ProximityConfig = DEFAULTS) -> DataFrame:
+    """Recorded contacts without fixes behind them, and contacts of the fixes that were never recorded."""
+    return AN.reconcile_contacts(detect_contacts(read_fix_log(spark, data_dir), cfg), read_contact_log(spark, data_dir))
+
+
+def vertex_dwell_hotspots_job(spark: SparkSession, data_dir: str, cfg: ProximityConfig = DEFAULTS) -> DataFrame:
+    """Per day and grid corner, how many devices were there and how long they stayed."""
+    return vertex_dwell(read_fix_log(spark, data_dir), cfg)
+
+
 def approx_distinct_neighbours_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct neighbours per device (HyperLogLog)."""
     return AN.approx_distinct_neighbours(read_contact_log(spark, data_dir))
@@ -145,3 +163,35 @@ SELECT id, CAST(sum(n) AS BIGINT) AS rows, CAST(sum(d) AS BIGINT) AS distinct_ro
        CAST(sum(future) AS BIGINT) AS future_rows
 FROM keys GROUP BY id
 """
+
+CONTACT_DURATION_DAILY_SQL = """
+WITH c AS (SELECT DISTINCT least(id, nearby) AS u, greatest(id, nearby) AS v, epoch_ms(timestamp) AS t FROM contact_log WHERE id <> nearby),
+own AS (SELECT u, v, t, greatest(t - 150000, coalesce(lag(t) OVER (PARTITION BY u, v ORDER BY t), t - 150000)) AS a FROM c),
+d AS (SELECT u, v, a, t, unnest(range((a + 1) // 86400000, t // 86400000 + 1)) AS d FROM own)
+SELECT u, v, DATE '1970-01-01' + CAST(d AS INTEGER) AS day,
+       CAST(sum(least(t, (d + 1) * 86400000 - 1) - greatest(a, d * 86400000 - 1)) AS BIGINT) AS covered_ms
+FROM d GROUP BY u, v, d
+"""
+
+RECONCILE_CONTACT_TABLE_SQL = f"""
+WITH expected AS (SELECT id, nearby, timestamp FROM ({DETECT_CONTACTS_SQL})),
+recorded AS (SELECT DISTINCT id, nearby, {ts('epoch_us(timestamp)')} AS timestamp FROM contact_log)
+SELECT *, 'missing' AS status FROM (SELECT * FROM expected EXCEPT SELECT * FROM recorded)
+UNION ALL SELECT *, 'unsupported' AS status FROM (SELECT * FROM recorded EXCEPT SELECT * FROM expected)
+"""
+
+VERTEX_DWELL_HOTSPOTS_SQL = f"""
+WITH {SEGMENTS},
+g AS (SELECT id, epoch_us(event) AS e, lead(epoch_us(event)) OVER s AS f, {GX} AS gx, {GY} AS gy,
+             lead({GX}) OVER s AS hx, lead({GY}) OVER s AS hy
+      FROM segments WINDOW s AS (PARTITION BY id, segment ORDER BY event, timestamp)),
+x AS (SELECT *, unnest(list_distinct([floor(gx), ceil(gx)])) AS vx FROM g),
+c AS (SELECT *, unnest(list_distinct([floor(gy), ceil(gy)])) AS vy FROM x),
+here AS (SELECT e // 86400000000 AS d, vx, vy, count(DISTINCT id) AS devices FROM c GROUP BY ALL),
+shared AS (SELECT vx, vy, e, f, unnest(range(e // 86400000000, f // 86400000000 + 1)) AS d FROM c
+         WHERE vx IN (floor(hx), ceil(hx)) AND vy IN (floor(hy), ceil(hy))),
+dwell AS (SELECT d, vx, vy, sum(least(f, (d + 1) * 86400000000) - greatest(e, d * 86400000000)) AS us FROM shared GROUP BY ALL)
+SELECT DATE '1970-01-01' + CAST(d AS INTEGER) AS day, CAST(vx AS BIGINT) AS vx, CAST(vy AS BIGINT) AS vy, devices,
+       CAST(coalesce(us, 0) // 1000 AS BIGINT) AS dwell_ms
+FROM here LEFT JOIN dwell USING (d, vx, vy)
+"""

@@ -65,6 +65,11 @@ def archive_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return AR.archive_quality_report(read_track_lines(spark, data_dir))
 
 
+def archive_trip_summary_job(spark: SparkSession, data_dir: str, zone: str = "UTC") -> DataFrame:
+    """One row per archived trip: start and end by the recorder's clock, fixes and distance."""
+    return AR.trip_summary(read_track_lines(spark, data_dir), zone)
+
+
 def load_track_archive(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
     """Write the archive's fixes, rejects and per-device reject counts under out_dir.
 
@@ -184,3 +189,20 @@ SELECT CAST(ids.id AS BIGINT) AS id, file_name, line_no, CAST(secs AS BIGINT) AS
        lon AS longitude, alt AS altitude
 FROM parsed JOIN ids USING (device_dir) WHERE ok
 """
+
+# Distances are sums of doubles, so compare them within a tolerance.
+TRIP_SUMMARY_SQL = f"""
+WITH {_PARSED},
+good AS (SELECT device_dir, file_name, line_no, secs, radians(lat) AS a, radians(lon) AS b, lat = 0 AND lon = 0 AS nothing FROM parsed WHERE ok),
+steps AS (
+  SELECT device_dir, file_name, a, b, lag(a) OVER w AS pa, lag(b) OVER w AS pb
+  FROM good WHERE NOT nothing WINDOW w AS (PARTITION BY device_dir, file_name ORDER BY line_no)
+),
+far AS (
+  SELECT device_dir, file_name, sum(2 * 6371000 * asin(sqrt(least(1, sin((a - pa) / 2) ** 2 + cos(a) * cos(pa) * sin((b - pb) / 2) ** 2)))) AS m
+  FROM steps WHERE pa IS NOT NULL GROUP BY device_dir, file_name
+)
+SELECT device_dir, file_name, {ts('min(secs) * 1000000')} AS started_at, {ts('max(secs) * 1000000')} AS ended_at,
+       count(*) AS fixes, coalesce(any_value(m), 0) AS distance_m
+FROM good LEFT JOIN far USING (device_dir, file_name) GROUP BY device_dir, file_name
+"""

@@ -174,6 +174,16 @@ def decode_contact_records(records: DataFrame, schema_id: int = DEFAULTS.contact
     )
 
 
+def split_contact_records(records: DataFrame, schema_id: int = DEFAULTS.contact_schema_id) -> tuple[DataFrame, DataFrame]:
+    """(decoded contacts, quarantined raw records); a record whose times fit no timestamp is quarantined too."""
+    d = records.select("*", _contact_decoder(schema_id)(F.col("value")).alias("d"))
+    label, event = F.col("d.timestamp_ms"), F.col("d.event_ms")
+    usable = F.col("d.ok") & F.coalesce(_fits(label) & _fits(event), F.lit(False))
+    good = d.where(usable).select(F.col("d.id").alias("id"), F.col("d.nearby").alias("nearby"),
+                                  _timestamp(label).alias("timestamp"), _timestamp(event).alias("event"))
+    return good, d.where(~usable).drop("d")
+
+
 def quarantined_records(records: DataFrame, schema_id: int = DEFAULTS.fix_schema_id) -> DataFrame:
     """Records that do not decode, all five columns unchanged (value may be null)."""
     return split_records(records, schema_id)[1]
