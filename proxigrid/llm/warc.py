@@ -1,7 +1,7 @@
 """Write web pages as WARC archives and read selected records back by their byte ranges.
 
 The index comes first: from the lengths of the records alone it fixes each one's archive and offset.  The
-archives are then written in that order.  A reader takes the index rows it wants, sorted by place, and
+pages are then read again, and the archives written in that order, so no other copy of the payloads is kept.  A reader takes the index rows it wants, sorted by place, and
 fetches neighbouring records with one read.
 """
 
@@ -21,6 +21,7 @@ ARCHIVE_BYTES = 1 << 30
 LEAST_SHARED = 100
 GAP = 1 << 16
 MOST_READ = 1 << 23
+TASK_BYTES = 1 << 27
 BREAK = "\r\n\r\n"
 
 RECORD = ("page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary")
@@ -65,8 +66,8 @@ def write_archives(spark: SparkSession, pages: DataFrame, date: str, archive_byt
     has page_id, url, digest, path, offset and length of each record.
     """
     work = Workspace(spark, "warc")
-    made = work.save(records(work, pages, date), "records")
-    sized = made.select("page_id", "url", "digest", (F.octet_length("record") + len(BREAK)).cast("long").alias("length"))
+    made = records(work, pages, date)
+    sized = work.save(made.select("page_id", "url", "digest", (F.octet_length("record") + len(BREAK)).cast("long").alias("length")), "sizes")
     total = sized.agg(F.sum("length")).first()[0] or 0
     archives = max(-(-total // archive_bytes), 4 * spark.sparkContext.defaultParallelism)
     # rows that are equal in these columns have equal records, so their order doesn't matter
@@ -77,7 +78,7 @@ def write_archives(spark: SparkSession, pages: DataFrame, date: str, archive_byt
     rows = made.withColumn("archive", archive).repartition(archives, "archive").sortWithinPartitions("archive", *keys)
     folder = f"{work.root}/archives"
     rows.select("archive", "record").write.partitionBy("archive").option("lineSep", BREAK).text(folder)
-    work.drop("records", "shared")
+    work.drop("sizes", "shared")
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "part-*").load(folder).select("path")
     files = files.withColumn("archive", F.regexp_extract("path", r"archive=(\d+)/", 1).cast("int"))
     return index.join(files, "archive").select("page_id", "url", "digest", "path", "offset", "length")
@@ -115,7 +116,10 @@ def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def read_records(index: DataFrame) -> DataFrame:
     """The records of some index rows, with their payloads (revisits have none); see RECORD."""
-    places = index.select("path", "offset", "length").repartitionByRange("path", "offset").sortWithinPartitions("path", "offset")
+    # index rows are small whatever they point to, so the bytes to fetch set the number of tasks
+    total = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(-(-total // TASK_BYTES), index.sparkSession.sparkContext.defaultParallelism)
+    places = index.select("path", "offset", "length").repartitionByRange(tasks, "path", "offset").sortWithinPartitions("path", "offset")
     return places.mapInArrow(_fetch, RECORD)
 
 
