@@ -15,13 +15,14 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from proxigrid.llm.workspace import LAST_ID, Workspace
+from proxigrid.llm.workspace import LAST_ID, Workspace, step_settings
 
 ARCHIVE_BYTES = 1 << 30
 LEAST_SHARED = 100
 GAP = 1 << 16
 MOST_READ = 1 << 23
 TASK_BYTES = 1 << 27
+PASSES = 2
 BREAK = "\r\n\r\n"
 
 RECORD = ("page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary")
@@ -75,9 +76,12 @@ def write_archives(spark: SparkSession, pages: DataFrame, date: str, archive_byt
     archive = F.pmod(F.xxhash64(*keys), F.lit(archives)).cast("int")
     before = Window.partitionBy("archive").orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     index = work.save(sized.withColumn("archive", archive).withColumn("offset", F.sum("length").over(before) - F.col("length")), "index")
-    rows = made.withColumn("archive", archive).repartition(archives, "archive").sortWithinPartitions("archive", *keys)
     folder = f"{work.root}/archives"
-    rows.select("archive", "record").write.partitionBy("archive").option("lineSep", BREAK).text(folder)
+    for i in range(PASSES):  # each pass shuffles only its own archives' payloads, and frees that disk when it ends
+        rows = made.withColumn("archive", archive).where(F.col("archive") % PASSES == i)
+        rows = rows.repartition(archives, "archive").sortWithinPartitions("archive", *keys)
+        with step_settings(spark):
+            rows.select("archive", "record").write.partitionBy("archive").option("lineSep", BREAK).text(f"{folder}/{i}")
     work.drop("sizes", "shared")
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "part-*").load(folder).select("path")
     files = files.withColumn("archive", F.regexp_extract("path", r"archive=(\d+)/", 1).cast("int"))

@@ -21,7 +21,7 @@ LAST_ID = (1 << 63) - 1
 
 
 @contextmanager
-def _settings(spark: SparkSession) -> Iterator[None]:
+def step_settings(spark: SparkSession) -> Iterator[None]:
     before = {k: spark.conf.get(k) for k in _SETTINGS}
     for k, v in _SETTINGS.items():
         spark.conf.set(k, v)
@@ -42,7 +42,7 @@ class Workspace:
 
     def save(self, df: DataFrame, name: str) -> DataFrame:
         path = f"{self.root}/{name}"
-        with _settings(self.spark):
+        with step_settings(self.spark):
             df.write.mode("errorifexists").parquet(path)
         self._made.add(name)
         return self.spark.read.schema(df.schema).parquet(path)
