@@ -1,10 +1,11 @@
 """Reject junk documents by rules whose cutoffs limit, with statistical guarantee, how much good text they cost.
 
-Rules score a document from 0 to 100, for instance by its share of symbols.  For each rule and stratum
-(language), cutoffs are tried from lax to strict on labelled documents.  A cutoff passes while an exact
-binomial test shows that it rejects good documents at less than the allowed rate; the first that fails
-ends the sequence, so trying many cutoffs costs no confidence.  The error level is shared between all rules
-and strata (Bonferroni).  Of the cutoffs that passed, the one that parts good from bad best is used.
+Rules score a document from 0 to 100, for instance by its share of symbols.  In fixed proportions, their
+cutoffs are lowered together for each stratum (language) and tried on labelled documents.  A step passes while
+an exact binomial test shows that all rules together reject good documents at less than the allowed rate; the
+first that fails ends the sequence, so trying many steps costs no confidence.  The error level is shared
+between strata only (Bonferroni), so some hundred good labels are enough for one.  Of the steps that passed,
+the one that parts good from bad best is used.
 
 Everything here is built of DataFrame functions.
 """
@@ -21,7 +22,8 @@ SYMBOLS = "#*$%&|<>"
 MARKS = SYMBOLS + "!?;:=+~^_{}[]()/\\@\"'`"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
-RULES = ("symbols", "capitals", "repeated_words", "repeated_lines")
+#: What a percent counts under each rule: prose has few marks and capitals, but refrains and lists repeat a lot.
+RULES = {"symbols": 10, "capitals": 5, "repeated_words": 1, "repeated_lines": 1}
 REPEAT = 8
 RISK = 0.02
 ERROR = 0.05
@@ -96,41 +98,40 @@ def binomial_tail(k: Column, n: Column, rate: float) -> Column:
     return F.when(k >= n * rate, 1.0).when(k == 0, F.exp(none)).otherwise(some)
 
 
+def suspicion() -> Column:
+    """The highest of a measured document's scores, each times what it counts."""
+    return F.greatest(*[F.col(f"quality.{rule}") * weight for rule, weight in RULES.items()])
+
+
 def find_cutoffs(measured: DataFrame, labels: DataFrame, stratum: str = "lang", risk: float = RISK, error: float = ERROR) -> DataFrame:
-    """Per stratum, the score from which each rule rejects (null: it never does).
+    """Per stratum, the suspicion from which documents are rejected.
 
-    Together the rules reject at most `risk` of a stratum's good documents, for all strata at once with
-    confidence 1 - error.  labels has doc_id and quality (1 good, 0 bad); rows without either don't count,
-    nor do documents that fail the base rule.  Strata with too few labels get no cutoffs.
+    This rejects at most `risk` of a stratum's good documents, for all strata at once with confidence
+    1 - error.  labels has doc_id and quality (1 good, 0 bad); rows without either don't count, nor do
+    documents that fail the base rule.  Strata with too few labels get no cutoff.
     """
     known = labels.where("doc_id is not null and quality in (0, 1)").select(F.col("doc_id").alias("labelled_id"), F.col("quality").alias("label")).distinct()
-    scores = measured.where("not quality.base_failed").select("doc_id", F.col(stratum).alias("stratum"), *[f"quality.{r}" for r in RULES])
-    labelled = scores.join(known, F.col("doc_id") == F.col("labelled_id"))
-    each = F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).alias("score")) for r in RULES]))
-    at = (labelled.select("stratum", "label", each.alias("x")).groupBy("stratum", "x.rule", "x.score")
+    scores = measured.where("not quality.base_failed").select("doc_id", F.col(stratum).alias("stratum"), suspicion().alias("score"))
+    at = (scores.join(known, F.col("doc_id") == F.col("labelled_id")).groupBy("stratum", "score")
           .agg(F.sum("label").alias("good"), F.sum(1 - F.col("label")).alias("bad")))
-    group = Window.partitionBy("stratum", "rule")
+    group = Window.partitionBy("stratum")
     down = group.orderBy(F.desc("score"))
     strata = at.groupBy("stratum").agg(F.sum("good").alias("n")).where("n > 0").agg(F.count("*").alias("strata"))
     tried = at.crossJoin(F.broadcast(strata)).select(
-        "stratum", "rule", "score", "strata", F.sum("good").over(group).alias("all_good"), F.sum("bad").over(group).alias("all_bad"),
+        "stratum", "score", "strata", F.sum("good").over(group).alias("all_good"), F.sum("bad").over(group).alias("all_bad"),
         F.sum("good").over(down).alias("lost"), F.sum("bad").over(down).alias("caught"))
-    passed = binomial_tail(F.col("lost"), F.col("all_good"), risk / len(RULES)) <= error / len(RULES) / F.col("strata")
+    passed = binomial_tail(F.col("lost"), F.col("all_good"), risk) <= error / F.col("strata")
     certain = tried.withColumn("failed", F.max(~passed).over(down)).where("not failed and score > 0 and caught > 0")
     gain = F.col("caught") / F.col("all_bad") - F.col("lost") / F.greatest("all_good", F.lit(1))
-    best = certain.groupBy("stratum", "rule").agg(F.max_by("score", F.struct(gain, "score")).alias("cutoff"))
-    return best.groupBy("stratum").agg(*[F.max(F.when(F.col("rule") == r, F.col("cutoff"))).alias(f"from_{r}") for r in RULES])
+    return certain.groupBy("stratum").agg(F.max_by("score", F.struct(gain, "score")).alias("cutoff"))
 
 
 def judge(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> DataFrame:
-    """measured with quality.kept: false if the base rule fails, or a score reaches its stratum's cutoff."""
+    """measured with quality.kept: false if the base rule fails, or the suspicion reaches its stratum's cutoff."""
     limits = cutoffs.select(F.struct("*").alias("quality_cutoffs"))
     joined = measured.join(limits, measured[stratum].eqNullSafe(F.col("quality_cutoffs.stratum")), "left")
-    rejected = [F.coalesce(F.col(f"quality.{r}") >= F.col(f"quality_cutoffs.from_{r}"), F.lit(False)) for r in RULES]
-    bad = F.col("quality.base_failed")
-    for r in rejected:
-        bad = bad | r
-    return joined.withColumn("quality", F.col("quality").withField("kept", ~bad)).drop("quality_cutoffs")
+    rejected = F.coalesce(suspicion() >= F.col("quality_cutoffs.cutoff"), F.lit(False))
+    return joined.withColumn("quality", F.col("quality").withField("kept", ~(F.col("quality.base_failed") | rejected))).drop("quality_cutoffs")
 
 
 def rate_quality(spark: SparkSession, docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:

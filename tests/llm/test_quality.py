@@ -59,6 +59,18 @@ def test_cutoffs_keep_good_text(spark, documents):
     assert all(r["quality"]["kept"] for r in none.collect())
 
 
+def test_some_hundred_labels_are_enough(spark, documents):
+    # Made-up words in four languages; bad documents carry symbols or repeat a line, and some good ones repeat a little.
+    rng = random.Random(5)
+    words = lambda n, tail="": " ".join(f"w{rng.randrange(10**6)}{tail}" for _ in range(n))
+    line = lambda n: "\n".join([words(5)] * n)
+    kinds = [lambda: words(30, "$"), lambda: f"{words(60)}\n{line(4)}", *[lambda: words(40)] * 7, lambda: f"{words(9)}\n" * 2 + "\n".join(words(9) for _ in range(9))]
+    rows = [(i, kinds[i // 4 % 10](), ("de", "en", "es", "fr")[i % 4]) for i in range(1200)]
+    labels = spark.createDataFrame([(i, int(i // 4 % 10 > 1)) for i, *_ in rows], "doc_id long, quality int")
+    kept = {r["doc_id"]: r["quality"]["kept"] for r in rate_quality(spark, documents(rows), labels).collect()}
+    assert kept == {i: i // 4 % 10 > 1 for i in range(1200)}
+
+
 def test_job(spark, medium_dir):
     docs = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{medium_dir}/documents.parquet").collect()}
     good = {r["doc_id"] for r in spark.read.parquet(f"{medium_dir}/labels.parquet").where("quality = 1").collect()}
