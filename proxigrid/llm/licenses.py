@@ -6,13 +6,16 @@ of that window.  The number of bands follows from that share: the chance to miss
 MISS.  A band is the smallest shingle under one permutation.  As permutations map different shingles to
 different values, only a window that holds a shingle of the notice can match, and the others are passed over.
 
+Notices of different versions may differ in a single word.  Where a text has the other notice's wording at all
+places in which the two differ, it isn't counted as this one.
+
 Everything here is built of DataFrame functions and stays within the row, so nothing is shuffled.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,32 +59,38 @@ def bands_for(size: int, width: int) -> int:
     return math.ceil(math.log(MISS) / math.log1p(-shared / (width + size - shared)))
 
 
+def constant(hashes: list[int]) -> Column:
+    return F.expr(f"array({', '.join(f'{h}L' for h in hashes)})")
+
+
 def smallest(window: Column, band: Column) -> Column:
     return F.array_min(F.transform(window, lambda s: F.xxhash64(s, band)))
 
 
-def find_licenses(spark: SparkSession, docs: DataFrame, notices: Mapping[str, str] = NOTICES) -> DataFrame:
-    """docs with `licenses`, the sorted names of notices found; a column of that name is replaced.
+def find_licenses(spark: SparkSession, docs: DataFrame, notices: Mapping[str, str | Sequence[str]] = NOTICES) -> DataFrame:
+    """docs with `licenses`, the sorted names of licences found; a column of that name is replaced.
 
-    A notice counts as found where a window has 80 % of its shingles or more.  Null and empty texts have
-    none.  The notices become part of the plan, so they should be some hundred at most.
+    Each name has one notice or several.  A notice counts as found where a window has 80 % of its shingles or
+    more, and doesn't read like another licence's where the two differ.  Null and empty texts have none.  The
+    notices become part of the plan, so they should be some hundred at most.
     """
-    columns = [shingles(F.lit(text)).alias(str(i)) for i, text in enumerate(notices.values())]
-    known = {name: sorted(set(s)) for name, s in zip(notices, spark.range(1).select(*columns).first() if columns else [], strict=True) if s}
-    every = sorted({s for found in known.values() for s in found})
-    bands = [F.array(*[smallest(F.array(*map(F.lit, s)), F.lit(j)) for j in range(bands_for(len(s), 2 * _half(s)))]) for s in known.values()]
-    signatures = dict(zip(known, spark.range(1).select(*bands).first() if known else [], strict=True))
+    texts = [(name, text) for name, given in notices.items() for text in ([given] if isinstance(given, str) else given)]
+    columns = [shingles(F.lit(text)).alias(str(i)) for i, (_, text) in enumerate(texts)]
+    known = [(name, sorted(set(s))) for (name, _), s in zip(texts, spark.range(1).select(*columns).first() if columns else [], strict=True) if s]
+    every = sorted({s for _, notice in known for s in notice})
+    bands = [_signature(notice) for _, notice in known]
+    signatures = spark.range(1).select(*bands).first() if known else []
 
     def found(text_shingles: Column) -> Column:
         seeds = F.filter(F.transform(text_shingles, lambda s, i: F.when(s.isin(every), i)), lambda i: i.isNotNull())
 
-        def named(name: str, seeds: Column) -> Column:
-            notice, bands = known[name], signatures[name]
-            return F.when(F.exists(_windows(seeds, _half(notice)), lambda start: _holds(text_shingles, start, notice, bands)), name)
+        def has(name: str, notice: list[int], bands: list[int], seeds: Column) -> Column:
+            others = _differences(notice, [other for of, other in known if of != name])
+            return F.exists(_windows(seeds, _half(notice)), lambda start: _holds(text_shingles, start, notice, bands) & ~_reads_like(text_shingles, start, notice, others))
 
         def names(seeds: Column) -> Column:
-            each = F.filter(F.array(*[named(name, seeds) for name in sorted(known)]), lambda n: n.isNotNull())
-            return F.when(F.size(seeds) > 0, each).otherwise(F.array().cast("array<string>"))
+            each = [F.when(has(name, notice, bands, seeds), name) for (name, notice), bands in zip(known, signatures, strict=True)]
+            return F.when(F.size(seeds) > 0, F.array_sort(F.array_distinct(F.array_compact(F.array(*each))))).otherwise(F.array().cast("array<string>"))
 
         return bind(seeds, names)
 
@@ -89,6 +98,32 @@ def find_licenses(spark: SparkSession, docs: DataFrame, notices: Mapping[str, st
     return docs.withColumn("licenses", bind(shingles(text), found) if known else F.array().cast("array<string>"))
 
 
+def _differences(notice: list[int], others: list[list[int]]) -> list[tuple[list[int], list[int]]]:
+    """For each other notice whose text could pass for this one: shingles that only this has, and only the other."""
+    pairs = [(sorted(set(notice) - set(other)), sorted(set(other) - set(notice))) for other in others]
+    return [(own, foreign) for own, foreign in pairs if own and foreign and len(notice) - len(own) >= math.ceil(MATCH * len(notice))]
+
+
+def _reads_like(text_shingles: Column, start: Column, notice: list[int], others: list[tuple[list[int], list[int]]]) -> Column:
+    """Whether the window and half of one on either side have another notice's shingles and none of this one's own."""
+    half = _half(notice)
+    begin = F.greatest(start - half, F.lit(0))
+    some = lambda part, of: F.arrays_overlap(part, constant(of))
+
+    def like(part: Column) -> Column:
+        any_of = F.lit(False)
+        for own, foreign in others:
+            any_of = any_of | (some(part, foreign) & ~some(part, own))
+        return any_of
+
+    return bind(F.slice(text_shingles, begin + 1, start - begin + 3 * half), like) if others else F.lit(False)
+
+
+def _signature(notice: list[int]) -> Column:
+    bands = F.sequence(F.lit(0), F.lit(bands_for(len(notice), 2 * _half(notice)) - 1))
+    return F.transform(bands, lambda j: smallest(constant(notice), j))
+
+
 def _half(notice: list[int]) -> int:
     return 1 << (len(notice) - 1).bit_length()
 
@@ -101,8 +136,8 @@ def _windows(seeds: Column, half: int) -> Column:
 
 def _holds(text_shingles: Column, start: Column, notice: list[int], bands: list[int]) -> Column:
     def matches(window: Column) -> Column:
-        retrieved = F.exists(F.transform(F.array(*map(F.lit, bands)), lambda v, j: v == smallest(window, j)), lambda same: same)
-        return retrieved & (F.size(F.array_intersect(window, F.array(*map(F.lit, notice)))) >= math.ceil(MATCH * len(notice)))
+        retrieved = F.exists(F.transform(constant(bands), lambda v, j: v == smallest(window, j)), lambda same: same)
+        return retrieved & (F.size(F.array_intersect(window, constant(notice))) >= math.ceil(MATCH * len(notice)))
 
     return bind(F.slice(text_shingles, start + 1, 2 * _half(notice)), matches)
 

@@ -13,13 +13,21 @@ def runs(text):
     return [tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))] if words else []
 
 
+ALL = [(name, text) for name, given in NOTICES.items() for text in ([given] if isinstance(given, str) else given)]
+
+
+WANTED = [(name, set(runs(text))) for name, text in ALL]
+
+
 def expected(text):
-    found = set()
-    for name, notice in NOTICES.items():
-        want, have = set(runs(notice)), runs(text)
+    found, have = set(), runs(text)
+    for name, want in WANTED:
         half = 1 << (len(want) - 1).bit_length()
-        if any(len(want & set(have[s:s + 2 * half])) >= 0.8 * len(want) for s in range(0, len(have), half)):
-            found.add(name)
+        for s in range(0, len(have), half):
+            if len(want & set(have[s:s + 2 * half])) >= 0.8 * len(want):
+                near = set(have[max(0, s - half):s + 3 * half])
+                if not any(other != name and want - o and near & want < near & o for other, o in WANTED):
+                    found.add(name)
     return sorted(found)
 
 
@@ -29,8 +37,8 @@ def test_planted_notices(spark, documents):
     text = lambda: " ".join(f"w{rng.randrange(999)}" for _ in range(rng.randrange(80)))
     rows, whole = [(0, None), (1, ""), (2, "MIT"), (3, "under the"), (4, "x " * 9000)], {}
     for i in range(5, 200):
-        name = rng.choice(list(NOTICES))
-        words = NOTICES[name].upper().split(" ")
+        name, notice = rng.choice(ALL)
+        words = notice.upper().split(" ")
         if i % 3 == 0:
             words[rng.randrange(len(words))] = "changed"
         else:
@@ -41,6 +49,16 @@ def test_planted_notices(spark, documents):
     assert all(name in got[i] for i, name in whole.items())
 
 
+def test_versions_are_told_apart(spark, documents):
+    # Made-up words before and after, so that notices lie anywhere in a window.
+    line = "This work is licensed under the GNU General Public License, version {}. "
+    cases = [(line.format(3), ["GPL-3.0"]), (line.format(2), ["GPL-2.0"]), (line.format(3) + line.format(2), ["GPL-2.0", "GPL-3.0"])]
+    cases += [(notice, [name]) for name, notice in ALL]
+    rows = [(f"{'before ' * n}{notice} {'after ' * 50}", names) for notice, names in cases for n in range(0, 70, 3)]
+    got = {r["doc_id"]: r["licenses"] for r in find_licenses(spark, documents([(i, t) for i, (t, _) in enumerate(rows)])).collect()}
+    assert got == {i: names for i, (_, names) in enumerate(rows)}
+
+
 def test_empty(spark, documents):
     assert find_licenses(spark, documents([])).collect() == []
     assert find_licenses(spark, documents([(1, "a")]), {}).first()["licenses"] == []
