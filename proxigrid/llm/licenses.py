@@ -26,14 +26,27 @@ SHINGLE = 5
 MATCH = 0.8
 MISS = 1e-4
 
-#: One-line notices and opening sentences of common public licences.
+
+
+def gnu_notices(title: str, version: str) -> tuple[str, ...]:
+    """A line that names the licence, and the usual file headers, with and without leave to use later versions."""
+    header = f"free software: you can redistribute it and/or modify it under the terms of the {title}"
+    return (f"This work is licensed under the {title}, version {version}",
+            f"{header} as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version",
+            f"{header} version {version} as published by the Free Software Foundation")
+
+
+#: One-line notices, file headers and opening sentences of common public licences.
 NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
     "MIT": "Released under the MIT License",
     "MIT-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2",
-    "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3",
+    "GPL-3.0": gnu_notices("GNU General Public License", "3"),
+    "GPL-2.0": gnu_notices("GNU General Public License", "2"),
+    "LGPL-3.0": gnu_notices("GNU Lesser General Public License", "3"),
+    "LGPL-2.1": gnu_notices("GNU Lesser General Public License", "2.1"),
+    "LGPL-2.0": gnu_notices("GNU Library General Public License", "2"),
+    "AGPL-3.0": gnu_notices("GNU Affero General Public License", "3"),
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     "CC-BY-4.0": "Licensed under CC BY 4.0",

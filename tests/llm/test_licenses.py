@@ -59,6 +59,21 @@ def test_versions_are_told_apart(spark, documents):
     assert got == {i: names for i, (_, names) in enumerate(rows)}
 
 
+def test_file_headers(spark, documents):
+    gpl = """# {0} is free software{1} you can redistribute it and/or modify
+        # it under the terms of the GNU {2}General Public License as published by
+        # the Free Software Foundation{3} either version {4} of the License, or
+        # (at your option) any later version."""
+    kernel = """ * This program is free software; you can redistribute it and/or modify it
+         * under the terms and conditions of the GNU General Public License,
+         * version 2, as published by the Free Software Foundation."""
+    cases = [(gpl.format("This program", ":", "", ",", 3), "GPL-3.0"), (gpl.format("This program", ";", "", ";", 2), "GPL-2.0"),
+             (gpl.format("Foo", ":", "Lesser ", ",", 3), "LGPL-3.0"), (gpl.format("This library", ";", "Lesser ", ";", 2.1), "LGPL-2.1"),
+             (gpl.format("This program", ":", "Affero ", ",", 3), "AGPL-3.0"), (kernel, "GPL-2.0")]
+    got = {r["doc_id"]: r["licenses"] for r in find_licenses(spark, documents([(i, t) for i, (t, _) in enumerate(cases)])).collect()}
+    assert got == {i: [name] for i, (_, name) in enumerate(cases)}
+
+
 def test_empty(spark, documents):
     assert find_licenses(spark, documents([])).collect() == []
     assert find_licenses(spark, documents([(1, "a")]), {}).first()["licenses"] == []
