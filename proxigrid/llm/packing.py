@@ -33,12 +33,14 @@ class WordIds(dict):
 
     The tokenizer must ignore case, drop white space and split there, and split letters from marks, so that a
     text's ids are those of its words, and a word's are those of its letters and of the mark that ends it.
+    It finds its special tokens before it ignores case, so words that may hold one keep theirs.
     """
 
     def __init__(self, tokenizer_json: str, most: int = 1_000_000):
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
         self.tokenizer, self.most = Tokenizer.from_str(tokenizer_json), most
+        self.special = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
 
     def encode(self, text: bytes) -> bytes:
         words = text.split()
@@ -52,6 +54,8 @@ class WordIds(dict):
 
     def _learn(self, words: set[bytes]) -> None:
         parts = {w: (w[:-1].lower(), w[-1:]) if w[-1:] in b".,!?" and w[-2:-1].isalpha() else (w.lower(),) for w in words}
+        together = b" ".join(words).lower()
+        parts.update([(w, (w,)) for special in self.special if special in together for w in words if special in w.lower()])
         stems = [s for s in {s for p in parts.values() for s in p} if s not in self]
         encoded = self.tokenizer.encode_batch_fast([s.decode() for s in stems], add_special_tokens=False)
         self.update((s, np.array(e.ids, "<u4").tobytes()) for s, e in zip(stems, encoded, strict=True))

@@ -19,7 +19,8 @@ BYTES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 # Made-up texts with unusual characters, white space and strings that the tokenizers treat as special.
 ODD = ["", " ", "a  b", "  lead", "trail \n ", "don't we'LL it's", "x y   z\x1cq\x85r", "É é ́a ΣΑΣ ß İ", "12 345\t6", "日本語テキスト",
-       "<|endoftext|>a <|endoftext|> b<|startoftext|>", "🙂🙂👩‍👩‍👧 !?.. --", "a" * 3000, "\x00\x01", "naïve café " * 700, "aaaa'saaa", "   \n\n  x", "﻿#@!"]
+       "<|endoftext|>a <|endoftext|> b<|startoftext|>", "<|ENDOFTEXT|>a <|EndOfText|> <|endoftext|> B<|startoftext|>C. <|STARTOFTEXT|><|endoftext|>D!",
+       "🙂🙂👩‍👩‍👧 !?.. --", "a" * 3000, "\x00\x01", "naïve café " * 700, "aaaa'saaa", "   \n\n  x", "﻿#@!"]
 
 
 @pytest.fixture(scope="module")
