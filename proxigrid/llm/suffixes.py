@@ -1,7 +1,7 @@
 """Remove byte strings that repeat across documents, with a distributed array of suffixes.
 
 Suffixes are dealt to buckets by their leading bytes: a sample sets the splitters, so that buckets are alike
-in size.  Each bucket sorts its suffixes key by key and compares neighbours.  Equal leading bytes never
+in size.  Each bucket sorts its suffixes by hashes of their heads and compares neighbours.  Equal leading bytes never
 part, so neighbours across a bucket's border always differ.
 
 Two arrays are built.  The first has only suffixes at places that the text itself marks, about one in
