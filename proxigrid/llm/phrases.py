@@ -30,7 +30,7 @@ ENDS = ".,;:!?\n\x0b\x0c\r"
 #: Words, and phrases, that tasks receive at a time; more take further passes over the texts.
 MOST_WORDS, MOST_PHRASES = 4_000_000, 1_000_000
 #: Words that a task looks at together.
-STRETCH = 4_000_000
+STRETCH = 1_000_000
 
 _ENDS = np.zeros(256, bool)
 _ENDS[[ord(c) for c in ENDS]] = True
@@ -55,7 +55,7 @@ def _numbered(known):
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, ids = known.value
-        for batch in slices_of(batches, 4_000_000):
+        for batch in slices_of(batches):
             texts = texts_of(batch["text"])
             words = words_of(texts, SPACES | _ENDS, LOWER)
             found = _word_keys(batch["text"], batch["lang"], words)
