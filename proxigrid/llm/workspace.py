@@ -40,10 +40,11 @@ class Workspace:
         self.root = new_work_dir(spark, name)
         self._made: set[str] = set()
 
-    def save(self, df: DataFrame, name: str) -> DataFrame:
+    def save(self, df: DataFrame, name: str, **options: str) -> DataFrame:
+        """Write a table and return it; options are those of Spark's Parquet writer."""
         path = f"{self.root}/{name}"
         with step_settings(self.spark):
-            df.write.mode("errorifexists").parquet(path)
+            df.write.options(**options).mode("errorifexists").parquet(path)
         self._made.add(name)
         return self.spark.read.schema(df.schema).parquet(path)
 
