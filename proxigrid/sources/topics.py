@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from proxigrid.schemas import TOPIC_RECORD
+from proxigrid.sources.tables import stream_path
 
 _FILE_FORMATS = {"parquet", "orc", "json"}
 
@@ -36,3 +37,9 @@ def subscribe(spark: SparkSession, topic: Topic) -> DataFrame:
     if topic.format in _FILE_FORMATS:
         reader = reader.schema(TOPIC_RECORD)
     return reader.load().select(*TOPIC_RECORD.names)
+
+
+def record_folder(path: str, files_per_trigger: int | None = None) -> Topic:
+    """The topic whose records lie in Parquet files of a folder, or in a single file, to be read."""
+    limit = {"maxFilesPerTrigger": str(files_per_trigger)} if files_per_trigger else {}
+    return Topic("parquet", {"path": path}, {"path": stream_path(path), **limit})

@@ -10,13 +10,17 @@ so state of windows behind the watermark is dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from proxigrid.config import DEFAULTS, ProximityConfig
 from proxigrid.functions.grid import cover_axis, grid_x, grid_y, valid_position
 from proxigrid.functions.timecols import micros, window_struct_label
+from proxigrid.sources.topics import Topic, subscribe
+from proxigrid.sources.wire import split_records
 from proxigrid.streaming.clock import ahead_of_clock
+from proxigrid.streaming.runner import start_file_sink
 
 
 def with_event_time(fixes: DataFrame, cfg: ProximityConfig = DEFAULTS, clock: Column | None = None) -> DataFrame:
@@ -73,3 +77,17 @@ def live_contacts(fixes: DataFrame, cfg: ProximityConfig = DEFAULTS, clock: Colu
     fwd = F.struct(F.col("u").alias("id"), F.col("v").alias("nearby"), "timestamp", "event")
     back = F.struct(F.col("v").alias("id"), F.col("u").alias("nearby"), "timestamp", "event")
     return und.select(F.inline(F.array(fwd, back)))
+
+
+def detect_from_topic(spark: SparkSession, topic: Topic, folder: str, trigger: dict | None = None, cfg: ProximityConfig = DEFAULTS,
+                      clock: Column | None = None, state_partitions: int | None = None) -> tuple[StreamingQuery, ...]:
+    """Detect contacts live over a fix topic of any transport.
+
+    The folder gets the tables contacts, quarantine (records that don't decode) and ahead (fixes dated ahead of the
+    clock), and the checkpoints from which a later run goes on.
+    """
+    good, bad = split_records(subscribe(spark, topic), cfg.fix_schema_id)
+    outputs = {"contacts": (live_contacts(good, cfg, clock), state_partitions), "quarantine": (bad, 1),
+               "ahead": (good.where(ahead_of_clock(clock, cfg)), 1)}
+    return tuple(start_file_sink(rows, f"{folder}/{name}", f"{folder}/checkpoints/{name}", trigger, state_partitions=n)
+                 for name, (rows, n) in outputs.items())

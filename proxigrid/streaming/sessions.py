@@ -41,14 +41,15 @@ LIVE_SEGMENT_SCHEMA = "id long, timestamp long, event timestamp, segment int"
 _LIVE_STATE_SCHEMA = "last_us long, segment int"
 
 
-def live_segments(fix_stream: DataFrame, cfg: ProximityConfig = DEFAULTS) -> DataFrame:
+def live_segments(fix_stream: DataFrame, cfg: ProximityConfig = DEFAULTS, clock: Column | None = None) -> DataFrame:
     """Label every live fix with its device's segment number as soon as it arrives.
 
     Per device the state is the greatest event seen and the current segment.
     A micro-batch's new fixes are ordered by (event, timestamp) and a new
     segment starts after a gap over 301 s, continuing from the state, so an
     in-order stream gets the same numbers as the batch split.  A fix older
-    than the device's greatest event is labelled with the current segment.
+    than the device's greatest event is labelled with the current segment.  So is
+    one dated ahead of the clock, which leaves the state as it is: later gaps still split.
     The state is two numbers per device and never expires, so numbering
     continues across idle periods.
     """
@@ -68,16 +69,22 @@ def live_segments(fix_stream: DataFrame, cfg: ProximityConfig = DEFAULTS) -> Dat
         pdf = pdf.sort_values(["_us", "timestamp"], kind="stable")
         last, seg = state.get if state.exists else (None, 0)
         us = pdf["_us"].to_numpy(np.int64)
+        ahead = pdf["ahead"].to_numpy(bool)
+        known = us[~ahead]
         # Greatest event before each fix (the state's for the first one); a
         # fix more than the gap past it starts a new segment.
-        start = us[0] if last is None else last
-        prev = np.maximum.accumulate(np.concatenate([[start], us]))[:-1]
-        out = seg + np.cumsum(us - prev > gap_us)
-        state.update((int(max(prev[-1], us[-1])), int(out[-1])))
+        if last is None and len(known):
+            last = int(known[0])
+        if last is None:
+            out = np.full(len(us), seg)
+        else:
+            front = np.maximum.accumulate(np.concatenate([[last], np.where(ahead, last, us)]))
+            out = seg + np.cumsum(~ahead & (us - front[:-1] > gap_us))
+            state.update((int(front[-1]), int(out[-1])))
         yield pd.DataFrame({"id": pdf["id"].to_numpy(np.int64), "timestamp": pdf["timestamp"].to_numpy(np.int64),
                             "event": pdf["event"].to_numpy(), "segment": out.astype(np.int32)})
 
-    f = fix_stream.where(valid_position()).select("id", "timestamp", "event")
+    f = fix_stream.where(valid_position()).select("id", "timestamp", "event", ahead_of_clock(clock, cfg).alias("ahead"))
     return f.groupBy("id").applyInPandasWithState(
         label, LIVE_SEGMENT_SCHEMA, _LIVE_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
