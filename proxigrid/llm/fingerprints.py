@@ -49,7 +49,7 @@ def _sample(i: int, term: Column, log_weight: Column, r_values: Column, log_c_va
     r, uniform = F.get(r_values, bits(54)), bits(24) / float(1 << STEPS)
     # the larger of two uniform values has the square as its distribution, so small values are told apart finely
     log_c = F.get(log_c_values, F.greatest(bits(44), bits(34)))
-    level = F.floor(log_weight / r + uniform)
+    level = F.when(log_weight > 0, F.floor(log_weight / r + uniform)).otherwise(0)  # most terms occur once
     value = log_c - r * (level - uniform + 1)
     return F.shiftleft((value * float(1 << 32)).cast("long"), 4 * DIGITS).bitwiseOR(draw.bitwiseXOR(level).bitwiseAND((1 << 4 * DIGITS) - 1))
 
@@ -61,7 +61,7 @@ def fingerprint_texts(texts: DataFrame) -> DataFrame:
     """
     once = texts.select(F.coalesce("text", F.lit("")).alias("text")).select(text_key(F.col("text")).alias("key"), "text")
     once = once.groupBy("key.a", "key.b").agg(F.first("text").alias("text"))
-    words = once.select("a", "b", F.split(F.trim(F.regexp_replace(F.lower("text"), r"\s+", " ")), " ").alias("words"))
+    words = once.select("a", "b", F.split(F.btrim(F.lower("text"), F.lit(" \t\n\x0b\f\r")), r"\s+").alias("words"))
     after = [F.slice("words", i + 1, F.size("words") + 1).alias(f"w{i}") for i in range(SHINGLE)]
     terms = words.select("a", "b", F.inline(F.arrays_zip(*after))).select("a", "b", F.xxhash64(*[f"w{i}" for i in range(SHINGLE)]).alias("term"))
     weighted = terms.groupBy("a", "b", "term").agg(F.log(F.count("*")).alias("log_weight"))
