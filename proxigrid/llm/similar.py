@@ -28,10 +28,12 @@ from proxigrid.llm.workspace import LAST_ID, Workspace, identified
 from proxigrid.operators.graph import connected_components
 
 COUNTERS = 1 << 20
+BLOCKS = 64
 MOST_SHARED = 4
 CANDIDATES = 16
 HUBS = 3
 SKETCH_WORDS = 16
+SHORT_WORDS = 4
 
 
 def ngram_sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -72,12 +74,32 @@ def _members(width: int):
                                    "size": sizes, "sketch": pa.FixedSizeListArray.from_arrays(parity_sketches(grams, first).view(np.int64).ravel(), SKETCH_WORDS).cast(pa.list_(pa.int64())),
                                    "counters": pa.nulls(len(batch), pa.binary())})
         if counters.any():
-            one = pa.nulls(1, pa.int64())
-            yield pa.record_batch({"id": one, "version": one.cast(pa.int32()), "set": one, "size": one, "sketch": pa.nulls(1, pa.list_(pa.int64())), "counters": pa.array([counters.tobytes()])})
+            none = pa.nulls(BLOCKS, pa.int64())
+            yield pa.record_batch({"id": np.arange(BLOCKS), "version": none.cast(pa.int32()), "set": none, "size": none, "sketch": pa.nulls(BLOCKS, pa.list_(pa.int64())),
+                                   "counters": pa.array([block.tobytes() for block in np.split(counters, BLOCKS)])})
 
     return members
 
 
+def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counters of each block, summed as they arrive."""
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for block, counters in zip(batch["id"].to_pylist(), batch["counters"], strict=True):
+            sums.setdefault(block, np.zeros(COUNTERS // BLOCKS, np.int64))
+            sums[block] += np.frombuffer(counters.as_buffer(), np.int32)
+    yield pa.record_batch({"id": pa.array(sums, pa.int64()), "counters": pa.array([s.tobytes() for s in sums.values()], pa.binary())})
+
+
+def count_ngrams(members: DataFrame) -> np.ndarray:
+    """How many sets hold an n-gram of each counter.  Blocks are summed in Spark; the driver gets each sum once."""
+    sums = members.where("counters is not null").select("id", "counters").repartition("id").mapInArrow(_sums, "id long, counters binary")
+    counts = np.zeros((BLOCKS, COUNTERS // BLOCKS), np.int64)
+    for block, counters in sums.collect():
+        counts[block] = np.frombuffer(counters, np.int64)
+    return counts.ravel()
+
+
 def needed(sizes: np.ndarray, percent: int) -> np.ndarray:
     """N-grams that a set must share with any set as similar as that."""
     return -(-sizes * percent // 100)
@@ -120,9 +142,15 @@ def _sets(width: int):
     return sets
 
 
-def _may_be_similar(percent: int) -> Column:
+def _short_sketch() -> Column:
+    """The sketch folded to a quarter: it still differs by no more bits than the sets do by n-grams."""
+    fold = lambda i: reduce(Column.bitwiseXOR, [F.get("sketch", j) for j in range(i, SKETCH_WORDS, SHORT_WORDS)])
+    return F.array(*[fold(i) for i in range(SHORT_WORDS)]).alias("sketch")
+
+
+def _may_be_similar(percent: int, words: int = SKETCH_WORDS) -> Column:
     """Whether the sketches of sets a and b leave it open that these are similar."""
-    apart = reduce(Column.__add__, [F.bit_count(F.get("sketch_a", i).bitwiseXOR(F.get("sketch_b", i))) for i in range(SKETCH_WORDS)])
+    apart = reduce(Column.__add__, [F.bit_count(F.get("sketch_a", i).bitwiseXOR(F.get("sketch_b", i))) for i in range(words)])
     return apart * (100 + percent) <= (F.col("size_a") + F.col("size_b")) * (100 - percent)
 
 
@@ -150,9 +178,7 @@ def group_similar(spark: SparkSession, docs: DataFrame, width: int = 5, percent:
     work = Workspace(spark, "similar")
     texts = identified(docs)
     members = work.save(texts.mapInArrow(_members(width), "id long, version int, set long, size long, sketch array<long>, counters binary"), "members")
-    counters = spark.sparkContext.broadcast(
-        members.where("counters is not null").select("counters").rdd.map(lambda r: np.frombuffer(r[0], np.int32).astype(np.int64))
-        .treeAggregate(np.zeros(COUNTERS, np.int64), np.add, np.add))
+    counters = spark.sparkContext.broadcast(count_ngrams(members))
     classes = members.where("set is not null").groupBy("set").agg(F.min(F.struct("id", "size", "sketch")).alias("one"))
     classes = work.save(classes.select("set", "one.*"), "classes")
 
@@ -174,8 +200,9 @@ def group_similar(spark: SparkSession, docs: DataFrame, width: int = 5, percent:
     alone = lists.join(classes.select("set", F.col("id").alias("component")), "set")
     near_hubs = verified(_hubs(alone), "to_hubs")
     groups = _groups(work, near_hubs, classes, "first_groups")
-    rows = lists.join(groups, "set").join(classes.select("set", "sketch"), "set")
-    apart = work.save(rows.join(_several(rows, "component"), "gram"), "apart")
+    rows = lists.join(groups, "set")
+    apart = rows.join(_several(rows, "component"), "gram").join(classes.select("set", _short_sketch()), "set")
+    apart = work.save(apart, "apart")
     between = verified(_all_pairs(apart, percent), "between_groups")
     groups = _groups(work, near_hubs.unionByName(between), classes, "groups")
     work.drop("lists", "apart")
@@ -202,7 +229,7 @@ def _all_pairs(lists: DataFrame, percent: int) -> DataFrame:
     a, b = (lists.select("gram", *[F.col(c).alias(f"{c}_{x}") for c in ("set", "size", "level", "shared", "component", "sketch")]) for x in "ab")
     least = F.least("shared_a", "shared_b")
     pairs = a.join(b, "gram").where("set_a < set_b and component_a != component_b").where(
-        (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")) & (F.greatest("level_a", "level_b") <= least) & _may_be_similar(percent))
+        (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")) & (F.greatest("level_a", "level_b") <= least) & _may_be_similar(percent, SHORT_WORDS))
     return (pairs.groupBy(F.col("set_a").alias("a"), F.col("set_b").alias("b")).agg(F.count("*").alias("n"), F.first(least).alias("least"))
             .where("n >= least").select("a", "b"))
 
