@@ -10,7 +10,7 @@ from proxigrid.functions.timecols import floor_div, from_micros
 from proxigrid.operators.changes import changed_contacts, changed_fixes, hours_of_windows, touched_windows
 from proxigrid.operators.fixes import latest_fixes
 from proxigrid.plans.hourly import HOUR_US, NO_HOUR, HourlyTable, hour_number
-from proxigrid.plans.storage import materialize, new_work_dir
+from proxigrid.plans.storage import materialize, new_work_dir, write_table
 from proxigrid.schemas import CONTACT, FIX
 from proxigrid.sources.tables import read_fix_log
 
@@ -80,12 +80,15 @@ def deliver_fixes(spark: SparkSession, fix_path: str, contact_path: str, arrived
 
 
 def load_fixes_hourly_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the fix log hour by hour, as a scheduler would, and report every stored hour that each load changes."""
+    """Load the fix log hour by hour, as a scheduler would, and report every stored hour that each load changes.
+
+    The log is first laid out by hour, so that a load opens the files of its own hour only.
+    """
     work, log = new_work_dir(spark, "hourly_loads"), read_fix_log(spark, data_dir)
-    hours = log.where("event is not null").select(hour_number("event").alias("hour")).distinct().orderBy("hour").collect()
+    write_table(log.where("event is not null").withColumn("load_hour", hour_number("event")), f"{work}/arrivals", ["load_hour"], ["id", "timestamp"])
+    hours = spark.read.schema("load_hour long").parquet(f"{work}/arrivals").distinct().orderBy("load_hour").collect()
     report = spark.createDataFrame([], "load_hour timestamp, hour timestamp, added long, removed long, fixes long")
     for (hour,) in hours:
-        start, end = (from_micros(F.lit((hour + i) * HOUR_US)) for i in (0, 1))
-        loaded = load_fixes(spark, f"{work}/in_gps", log.where((F.col("event") >= start) & (F.col("event") < end)))
-        loaded.select(start.alias("load_hour"), "*").write.mode("append").parquet(f"{work}/report")
+        loaded = load_fixes(spark, f"{work}/in_gps", spark.read.schema(FIX).parquet(f"{work}/arrivals/load_hour={hour}"))
+        loaded.select(from_micros(F.lit(hour * HOUR_US)).alias("load_hour"), "*").write.mode("append").parquet(f"{work}/report")
     return spark.read.schema(report.schema).parquet(f"{work}/report") if hours else report

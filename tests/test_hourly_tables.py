@@ -103,3 +103,18 @@ def test_hourly_loads_add_up_to_the_current_fixes(spark, small_dir):
     held = latest_fixes(spark.read.parquet(f"{small_dir}/fix_log.parquet")).groupBy(F.date_trunc("hour", "event").alias("hour")).count()
     total = report.groupBy("hour").agg((F.sum("added") - F.sum("removed")).alias("count")).where("count > 0")
     assert rows_of(total) == rows_of(held)
+
+
+def test_an_hourly_load_opens_no_other_hours_files(spark, medium_dir, monkeypatch):
+    from proxigrid.plans import maintenance
+
+    opened = []
+
+    def record(spark, path, arrived):
+        opened.append(set(arrived.inputFiles()))
+        return spark.createDataFrame([], "hour timestamp, added long, removed long, fixes long")
+
+    monkeypatch.setattr(maintenance, "load_fixes", record)
+    maintenance.load_fixes_hourly_job(spark, medium_dir)
+    assert len(opened) > 1
+    assert sum(map(len, opened)) == len(set().union(*opened))
