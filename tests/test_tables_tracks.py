@@ -157,12 +157,12 @@ def test_feed_messages_round_trip(spark, small_dir):
     assert {r["type"] for r in msgs.where("type = 0").collect()} <= {0}
 
 
-def test_a_feed_copies_points_to_requests_last(spark, small_dir):
+def test_a_feed_copies_points_to_requests_last(spark):
     """Many viewers can follow a busy device, so its points must not be shuffled once for each of them."""
     from proxigrid.operators.feed import request_feed
-    from proxigrid.sources.tables import read_contact_log, read_fix_log, read_follow_requests
 
-    feed = request_feed(read_fix_log(spark, small_dir), read_contact_log(spark, small_dir), read_follow_requests(spark, small_dir))
+    requests = spark.createDataFrame([(n, 1, at_ms(n), at_ms(n)) for n in range(3)], FOLLOW_REQUEST)
+    feed = request_feed(fixes(spark, [(1, 1.0, 1.0, 10), (2, 1.0, 1.0, 20)]), contacts(spark, [(1, 2, 149_999, 20_000)]), requests)
     plan = feed._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
     shuffled = [step.split("Input")[1].splitlines()[0] for step in plan.split("\n\n") if ") Exchange\n" in step]
     per_request = [columns for columns in shuffled if "request_id" in columns]
@@ -171,17 +171,13 @@ def test_a_feed_copies_points_to_requests_last(spark, small_dir):
 
 
 def test_a_cursor_between_contacts_splits_a_neighbours_segment(spark):
-    """Of three contacts in a row the middle one was emitted before the cursor."""
+    """Of five contacts in a row, those in the middle were emitted before the cursor."""
     from proxigrid.operators.feed import request_feed
 
-    labels = [n * 300_000 - 1 for n in (10, 11, 12)]
-    steps = range(2_860, 3_600, 10)
-    log = fixes(spark, [(2, 1.0, 1.0, s) for s in steps])
-    seen = [contact for label, event in zip([labels[0], labels[0] + 150_000, labels[1], labels[1] + 150_000, labels[2]],
-                                            [9_000, 1_000, 1_000, 1_000, 9_000], strict=True)
-            for contact in [(1, 2, label, event * 1000)]]
-    requests = spark.createDataFrame([(1, 1, at_ms(5_000_000), at_ms(9_000_000)), (2, 1, None, at_ms(9_000_000))],
-                                     "request_id long, viewer_id long, cursor timestamp, requested_at timestamp")
+    emitted = {2_999_999: 9_000_000, 3_149_999: 1_000_000, 3_299_999: 1_000_000, 3_449_999: 1_000_000, 3_599_999: 9_000_000}
+    log = fixes(spark, [(2, 1.0, 1.0, s) for s in range(2_860, 3_600, 10)])
+    seen = [(1, 2, label, event) for label, event in emitted.items()]
+    requests = spark.createDataFrame([(1, 1, at_ms(5_000_000), at_ms(9_000_000)), (2, 1, None, at_ms(9_000_000))], FOLLOW_REQUEST)
     feed = request_feed(log, contacts(spark, seen), requests).collect()
     found = {(r.request_id, r.segment): (ms_of(r.first_event) // 1000, ms_of(r.last_event) // 1000, len(r.points)) for r in feed}
     assert found == {(1, 0): (2_860, 2_990, 14), (1, 1): (3_450, 3_590, 15), (2, 0): (2_860, 3_590, 74)}
