@@ -13,7 +13,7 @@ from proxigrid.operators.fixes import latest_fixes
 from proxigrid.plans import maintenance
 from proxigrid.plans.maintenance import deliver_fixes, load_fixes, open_contact_table, open_fix_table
 from proxigrid.schemas import FIX
-from support import at_ms
+from support import at_ms, fixes
 
 BASE = 1_709_251_200  # 2024-03-01 00:00 UTC
 
@@ -105,9 +105,7 @@ def test_hourly_loads_add_up_to_the_current_fixes(spark, small_dir):
     assert rows_of(total) == rows_of(held)
 
 
-def test_an_hourly_load_opens_no_other_hours_files(spark, medium_dir, monkeypatch):
-    from proxigrid.plans import maintenance
-
+def test_an_hourly_load_opens_no_other_hours_files(spark, scratch, monkeypatch):
     opened = []
 
     def record(spark, path, arrived):
@@ -115,6 +113,7 @@ def test_an_hourly_load_opens_no_other_hours_files(spark, medium_dir, monkeypatc
         return spark.createDataFrame([], "hour timestamp, added long, removed long, fixes long")
 
     monkeypatch.setattr(maintenance, "load_fixes", record)
-    maintenance.load_fixes_hourly_job(spark, medium_dir)
-    assert len(opened) > 1
+    fixes(spark, [(device, 1.0, 1.0, hour * 3600 + device) for device in range(5) for hour in range(3)]).write.parquet(f"{scratch}/fix_log.parquet")
+    maintenance.load_fixes_hourly_job(spark, scratch)
+    assert len(opened) == 3
     assert sum(map(len, opened)) == len(set().union(*opened))
