@@ -181,3 +181,21 @@ def test_a_cursor_between_contacts_splits_a_neighbours_segment(spark):
     feed = request_feed(log, contacts(spark, seen), requests).collect()
     found = {(r.request_id, r.segment): (ms_of(r.first_event) // 1000, ms_of(r.last_event) // 1000, len(r.points)) for r in feed}
     assert found == {(1, 0): (2_860, 2_990, 14), (1, 1): (3_450, 3_590, 15), (2, 0): (2_860, 3_590, 74)}
+
+
+def test_feed_copies_points_to_viewers_as_whole_stretches(spark, capsys):
+    import re
+
+    from proxigrid.operators.feed import device_feed
+    from support import contacts, fixes
+
+    # Device 2 is seen in two leases that share a stretch, with a fix between them that is not shown.
+    log = fixes(spark, [(1, 10, 10, 5), (2, 10, 10, 160), (2, 10, 11, 170), (2, 10, 12, 290), (2, 10, 13, 700)])
+    feed = device_feed(log, contacts(spark, [(1, 2, 165_000, 1), (1, 2, 435_000, 1), (1, 2, 700_000, 1)]))
+    got = {(r.viewer, r.type, r.id, r.segment): r.points for r in feed.collect()}
+    own = {(1, 0, 1, 0): [[10, 10]], (2, 0, 2, 0): [[10, 10], [10, 11], [10, 12]], (2, 0, 2, 1): [[10, 13]]}
+    assert got == own | {(1, 1, 2, 0): [[10, 10], [10, 12]], (1, 1, 2, 1): [[10, 13]]}
+    capsys.readouterr()
+    feed.explain("formatted")
+    # No step takes a viewer's fixes row by row.
+    assert not re.search(r"Input \[\d+\]: \[viewer#.*latitude#", capsys.readouterr().out)
