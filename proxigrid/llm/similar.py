@@ -123,10 +123,9 @@ def _prefixes(width: int, percent: int, counters):
             for more in range(1, MOST_SHARED):
                 candidates = likely[np.minimum(first[:-1] + spare + more, first[1:])] - likely[first[:-1]]
                 shared += (shared == more) & (candidates > CANDIDATES * 4 ** (more - 1)) & (least > more)
-            level = np.maximum(place - spare[text] + 1, 1)
-            at = np.flatnonzero(level <= shared[text])
+            at = np.flatnonzero(place < (spare + shared)[text])
             yield pa.record_batch({"gram": grams[at].view(np.int64), "set": sets[text[at]], "size": sizes[text[at]].astype(np.int32),
-                                   "level": level[at].astype(np.int8), "shared": shared[text[at]].astype(np.int8)})
+                                   "place": place[at].astype(np.int32), "shared": shared[text[at]].astype(np.int8)})
 
     return prefixes
 
@@ -182,7 +181,7 @@ def group_similar(spark: SparkSession, docs: DataFrame, width: int = 5, percent:
     classes = members.where("set is not null").groupBy("set").agg(F.min(F.struct("id", "size", "sketch")).alias("one"))
     classes = work.save(classes.select("set", "one.*"), "classes")
 
-    prefixes = texts.mapInArrow(_prefixes(width, percent, counters), "gram long, set long, size int, level byte, shared byte")
+    prefixes = texts.mapInArrow(_prefixes(width, percent, counters), "gram long, set long, size int, place int, shared byte")
     prefixes = work.save(prefixes.distinct(), "prefixes")
     lists = work.save(prefixes.join(_several(prefixes, "set"), "gram"), "lists")
     work.drop("prefixes")
@@ -225,11 +224,17 @@ def _hubs(lists: DataFrame) -> DataFrame:
 
 
 def _all_pairs(lists: DataFrame, percent: int) -> DataFrame:
-    """All pairs of different groups that share as many n-grams of their prefixes as they must."""
-    a, b = (lists.select("gram", *[F.col(c).alias(f"{c}_{x}") for c in ("set", "size", "level", "shared", "component", "sketch")]) for x in "ab")
+    """All pairs of different groups that share as many n-grams of their prefixes as they must.
+
+    A pair's own sizes say how many n-grams it must share in all.  The first few of these come so early in both sets
+    that enough others can follow; n-grams further back, the frequent ones, don't count.
+    """
+    a, b = (lists.select("gram", *[F.col(c).alias(f"{c}_{x}") for c in ("set", "size", "place", "shared", "component", "sketch")]) for x in "ab")
     least = F.least("shared_a", "shared_b")
+    follow = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b")) + least - 1
+    early = follow * (100 + percent) >= (F.col("size_a") + F.col("size_b")) * percent
     pairs = a.join(b, "gram").where("set_a < set_b and component_a != component_b").where(
-        (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")) & (F.greatest("level_a", "level_b") <= least) & _may_be_similar(percent, SHORT_WORDS))
+        (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")) & early & _may_be_similar(percent, SHORT_WORDS))
     return (pairs.groupBy(F.col("set_a").alias("a"), F.col("set_b").alias("b")).agg(F.count("*").alias("n"), F.first(least).alias("least"))
             .where("n >= least").select("a", "b"))
 

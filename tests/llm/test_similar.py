@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from proxigrid.llm.similar import group_similar, keep_one_of_each, similarity_job
+from proxigrid.llm.similar import _all_pairs, group_similar, keep_one_of_each, similarity_job
 
 
 def sets_of(rows, width):
@@ -65,6 +65,14 @@ def test_equals_all_pairs(spark, documents, rows, width, percent):
     assert got == expected(rows, width, percent)
 
 
+def test_frequent_ngrams_make_no_pairs(spark):
+    # made-up sets of 100 n-grams: at 80 %, two must share 89, so a first common one at place 15 comes too late
+    at = lambda name, place: (7, name, 100, place, 1, name, [0] * 4)
+    lists = spark.createDataFrame([at(1, 15), at(2, 15), at(3, 11), at(4, 11)],
+                                  "gram long, set long, size int, place int, shared byte, component long, sketch array<long>")
+    assert [tuple(r) for r in _all_pairs(lists, 80).collect()] == [(3, 4)]
+
+
 def test_one_of_each_stays(spark, documents, rows):
     repeated = [*rows, rows[3], rows[8], (None, "w x y z q"), (None, "other text")]
     kept = [r["doc_id"] for r in keep_one_of_each(spark, documents(repeated)).collect()]
