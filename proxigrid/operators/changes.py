@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from proxigrid.config import DEFAULTS, ProximityConfig
 from proxigrid.functions.timecols import from_micros, micros, slot_of, window_end_us, window_ends, window_label, US_PER_MS, floor_div
-from proxigrid.operators.contacts import mirror, vertex_rows
+from proxigrid.operators.contacts import fix_cells, in_near_tiles, in_own_tile, mirror
 from proxigrid.operators.fixes import valid_fixes
 from proxigrid.schemas import CONTACT_COLUMNS, FIX_COLUMNS
 
@@ -40,11 +40,13 @@ def changed_contacts(touched: DataFrame, fixes: DataFrame, contacts: DataFrame,
     """
     slots = touched.select(F.explode(F.sequence(F.col("w") - cfg.windows_per_fix, F.col("w") - 1)).alias("slot")).distinct()
     near = fixes.withColumn("slot", slot_of(micros("event"), cfg)).join(slots, "slot", "left_semi")
-    rows = vertex_rows(near, cfg)
-    a = rows.join(touched, ["id", "w"], "left_semi").select("w", "vx", "vy", *[F.col(c).alias(f"{c}_a") for c in ("id", "fx", "fy", "e")])
-    b = rows.select("w", "vx", "vy", *[F.col(c).alias(f"{c}_b") for c in ("id", "fx", "fy", "e")])
-    owner = (F.col("vx") == F.greatest("fx_a", "fx_b")) & (F.col("vy") == F.greatest("fy_a", "fy_b"))
-    found = a.join(b, ["w", "vx", "vy"]).where((F.col("id_a") != F.col("id_b")) & owner)
+    cell = ["id", "fx", "cx", "fy", "cy"]
+    rows = fix_cells(near, cfg).withColumn("w", F.explode(window_ends("slot", cfg))).groupBy("w", *cell).agg(F.min("e").alias("e"))
+    a, b = in_own_tile(rows.join(touched, ["id", "w"], "left_semi")), in_near_tiles(rows)
+    a, b = (side.select("w", "tx", "ty", *[F.col(c).alias(f"{c}_{name}") for c in (*cell, "e")]) for side, name in ((a, "a"), (b, "b")))
+    meet = ((F.col("fx_a") <= F.col("cx_b")) & (F.col("fx_b") <= F.col("cx_a"))
+            & (F.col("fy_a") <= F.col("cy_b")) & (F.col("fy_b") <= F.col("cy_a")))
+    found = a.join(b, ["w", "tx", "ty"]).where((F.col("id_a") != F.col("id_b")) & meet)
     found = found.select(F.least("id_a", "id_b").alias("u"), F.greatest("id_a", "id_b").alias("v"), window_label("w", cfg).alias("timestamp"),
                          from_micros(F.greatest("e_a", "e_b")).alias("event"), F.lit(False).alias("stored"))
 

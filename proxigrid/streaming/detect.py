@@ -17,14 +17,12 @@ from pyspark.sql.streaming import StreamingQuery
 from proxigrid.config import DEFAULTS, ProximityConfig
 from proxigrid.functions.grid import grid_x, grid_y, valid_position
 from proxigrid.functions.timecols import micros, window_struct_label
+from proxigrid.operators.contacts import TILE_CELLS
 from proxigrid.sources.topics import Topic, subscribe
 from proxigrid.sources.wire import split_records
 from proxigrid.streaming.clock import ahead_of_clock
 from proxigrid.streaming.runner import start_file_sink
 
-#: Side of the tiles in which fixes are compared, in cells of the grid.
-TILE_CELLS = 8
-
 
 def with_event_time(fixes: DataFrame, cfg: ProximityConfig = DEFAULTS, clock: Column | None = None) -> DataFrame:
     """Valid fixes with the watermark on event, without those dated ahead of the clock."""
